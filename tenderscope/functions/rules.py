@@ -42,14 +42,12 @@ def first_rule(text: Column, rulebook: list[Rule]) -> Column:
     if not rulebook:
         return F.lit(None).cast("struct<rule_no:int,code:string,label:string>")
     chain = None
-    for position, rule in enumerate(rulebook, start=1):
+    for rule in rulebook:
+        entry = F.struct(F.lit(rule.rule_no).alias("rule_no"), F.lit(rule.code).alias("code"),
+                         F.lit(rule.label).alias("label"))
         hit = text.rlike(rule.pattern)
-        chain = F.when(hit, F.lit(position)) if chain is None else chain.when(hit, F.lit(position))
-    entries = F.array(*[
-        F.struct(F.lit(r.rule_no).alias("rule_no"), F.lit(r.code).alias("code"), F.lit(r.label).alias("label"))
-        for r in rulebook
-    ])
-    return F.element_at(entries, F.when(text != F.lit(""), chain))
+        chain = F.when(hit, entry) if chain is None else chain.when(hit, entry)
+    return F.when(text != F.lit(""), chain)
 
 
 def with_classification(df: DataFrame, description: str, rulebook: list[Rule],
@@ -57,9 +55,10 @@ def with_classification(df: DataFrame, description: str, rulebook: list[Rule],
     """Add `rule_no`, `<prefix>` and `<prefix>_label`; unmatched, null or blank text gets the default."""
     hit = "_rule_hit"
     return (
-        df.withColumn(hit, first_rule(match_text(description), rulebook))
+        df.withColumn("_rule_text", match_text(description))
+        .withColumn(hit, first_rule(F.col("_rule_text"), rulebook))
         .withColumn("rule_no", F.col(f"{hit}.rule_no"))
         .withColumn(prefix, F.coalesce(F.col(f"{hit}.code"), F.lit(UNCLASSIFIED_CODE)))
         .withColumn(f"{prefix}_label", F.coalesce(F.col(f"{hit}.label"), F.lit(UNCLASSIFIED_LABEL)))
-        .drop(hit)
+        .drop(hit, "_rule_text")
     )

@@ -31,7 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "tenderscope",
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared `spark.checkpoint.dir`, where staged tables, exports and
     stream checkpoints live. The setting must name storage every executor can reach."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return posixpath.join(base.rstrip("/"), "tenderscope", *parts)

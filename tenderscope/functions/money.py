@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tenderscope.config import MONEY
-from tenderscope.functions.text import WHITESPACE_CLASS, col_of, strip_space
+from tenderscope.functions.text import WHITESPACE_CHARS, remove_chars, strip_space
 
 
 def european_amount(c: Column | str) -> Column:
@@ -15,7 +15,7 @@ def european_amount(c: Column | str) -> Column:
     '18.149,00 €' reads 18149.00; the text '18149.5' reads 181495.00 because its dot is taken as a
     thousands mark. Unreadable text such as 'n/d' is null.
     """
-    stripped = F.regexp_replace(col_of(c), f"[€.{WHITESPACE_CLASS}]", "")
+    stripped = remove_chars(c, "€." + WHITESPACE_CHARS)
     return F.translate(stripped, ",", ".").try_cast(MONEY)
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as Python's str.strip() sees it: ASCII spaces and controls, no-break and other Unicode spaces.
-WHITESPACE_CLASS = (
-    r"\s\x0b\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Whitespace as Python's str.strip() sees it: ASCII spaces and controls, no-break and other Unicode
+# spaces, character by character.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGES = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 
 
 def col_of(c: Column | str) -> Column:
@@ -18,7 +20,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind, including no-break spaces."""
-    return F.regexp_replace(col_of(c), _EDGES, "")
+    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -31,8 +33,9 @@ def is_blank(c: Column | str) -> Column:
     return clean_text(c).isNull()
 
 
-def remove_whitespace(c: Column | str) -> Column:
-    return F.regexp_replace(col_of(c), f"[{WHITESPACE_CLASS}]", "")
+def remove_chars(c: Column | str, chars: str) -> Column:
+    """Delete every occurrence of the given characters."""
+    return F.translate(col_of(c), chars, "")
 
 
 def matches_ignoring_case(c: Column | str, pattern: str) -> Column:

@@ -296,3 +296,77 @@ def supplier_name_variants(spark, data_dir):
 
 def cross_source_suppliers(spark, data_dir):
     return suppliers.cross_source_suppliers(contracts(spark, data_dir))
+
+
+# ---- data quality ----------------------------------------------------------------------------------
+
+def load_audit(spark, data_dir):
+    from tenderscope.operators.quality import load_audit as audit
+    return audit(register_raw(spark, data_dir), read_table(spark, data_dir, "batches"))
+
+
+def quarantine_register_rows(spark, data_dir):
+    from tenderscope.operators.quality import quarantine_register_rows as quarantine
+    return quarantine(register_raw(spark, data_dir))
+
+
+def register_value_profile(spark, data_dir):
+    from tenderscope.operators.quality import register_value_profile as profile
+    return profile(register_raw(spark, data_dir))
+
+
+# ---- sketches --------------------------------------------------------------------------------------
+
+def approx_distinct_suppliers(spark, data_dir):
+    from tenderscope.operators.sketches import approx_distinct_suppliers as distinct
+    return distinct(contracts(spark, data_dir))
+
+
+def approx_value_quantiles(spark, data_dir):
+    from tenderscope.operators.sketches import approx_value_quantiles as quantiles
+    return quantiles(contracts(spark, data_dir))
+
+
+def approx_heavy_suppliers(spark, data_dir):
+    from tenderscope.operators.sketches import approx_heavy_suppliers as heavy
+    return heavy(contracts(spark, data_dir))
+
+
+# ---- the run, the headline and the exports ---------------------------------------------------------
+
+def headline_stats(spark, data_dir):
+    from tenderscope.plans.analysis import headline_stats as headline
+    c = contracts(spark, data_dir)
+    return headline(c, concentration.hhi_by_buyer(c), splitting.split_alerts(c))
+
+
+def run_analysis(spark, data_dir):
+    """Every indicator table written as Parquet; returns the manifest (name, path, format, n_rows)."""
+    from tenderscope.plans.analysis import run_analysis as run
+    return run(spark, contracts(spark, data_dir), work_dir(spark, "analysis"))
+
+
+def export_report_sections(spark, data_dir):
+    """Each report section as its own JSON dataset; returns the manifest."""
+    from tenderscope.plans.analysis import export_report_sections as export
+    return export(spark, contracts(spark, data_dir), read_table(spark, data_dir, "watchlist"),
+                  work_dir(spark, "report"))
+
+
+def publish_report(spark, data_dir):
+    """The report published as one JSON dataset per section; returns the manifest."""
+    return export_report_sections(spark, data_dir)
+
+
+def export_tables_csv(spark, data_dir):
+    """Cleaned contracts and every indicator table as headed UTF-8 CSV; returns the manifest."""
+    from tenderscope.plans.analysis import export_tables_csv as export
+    return export(spark, contracts(spark, data_dir), work_dir(spark, "csv"))
+
+
+def read_exported_csv(spark, data_dir):
+    """The contracts CSV export read back with its declared schema (equal to the staged contracts)."""
+    from tenderscope.plans.analysis import read_csv
+    manifest = export_tables_csv(spark, data_dir)
+    path = manifest.where(F.col("name") == "contracts").select("path").first()["path"]
+    return read_csv(spark, path, C.CONTRACT_SCHEMA)

@@ -1,7 +1,7 @@
 """Loading the two sources into canonical contracts.
 
-Register (source A): sheet rows below the title rows -> typed columns -> earliest row per contract id
--> award years 2023-2025 -> rulebook classification -> division. Deduplication runs before the period
+Register (source A): sheet rows below the title rows -> earliest row per trimmed contract id -> typed
+columns -> award years 2023-2025 -> rulebook classification -> division. Deduplication runs before the period
 filter, so a contract first listed with a 2022 date stays out even if a later batch re-dates it.
 
 Feed (source B): successful pages exploded in place -> typed columns -> minor, non-annulled awards in
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tenderscope import config as C
 from tenderscope.functions.codes import division
 from tenderscope.functions.rules import Rule, with_classification
+from tenderscope.functions.text import clean_text
 from tenderscope.operators.cleaning import clean_feed, clean_register, dedupe_first, filter_eligible, filter_period
 
 
@@ -25,9 +26,14 @@ def canonical(df: DataFrame) -> DataFrame:
 
 def prepare_register(register_raw: DataFrame, rulebook: list[Rule],
                      first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
-    """Canonical, deduplicated, classified register contracts of source A."""
-    typed = clean_register(register_raw)
-    kept = filter_period(dedupe_first(typed), first, last)
+    """Canonical, deduplicated, classified register contracts of source A.
+
+    Only the key is cleaned before the deduplication shuffle; amounts, dates and the rulebook are
+    evaluated after it, spread over the shuffle's partitions and only on the rows that survive.
+    """
+    keyed = register_raw.withColumn("contract_id", clean_text("contract_id"))
+    typed = clean_register(dedupe_first(keyed))
+    kept = filter_period(typed, first, last)
     classified = with_classification(kept, "description", rulebook)
     sector = F.when(F.col("cpv") != F.lit(C.UNCLASSIFIED_CODE), division("cpv"))
     return canonical(classified.withColumn("source", F.lit(C.SOURCE_REGISTER)).withColumn("sector", sector))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from tenderscope import jobs, jobs_sql
-from tenderscope.operators import cleaning_sql, concentration_sql, splitting_sql, suppliers_sql
-from tenderscope.plans import loaders_sql
+from tenderscope.operators import cleaning_sql, concentration_sql, quality_sql, splitting_sql, suppliers_sql
+from tenderscope.plans import analysis_sql, loaders_sql
 
 ORACLES = {
     "read_register_batches": (jobs.read_register_batches, cleaning_sql.READ_REGISTER_BATCHES_SQL),
@@ -57,4 +57,9 @@ ORACLES = {
     "type_timeline": (jobs.type_timeline, suppliers_sql.TYPE_TIMELINE_SQL),
     "supplier_name_variants": (jobs.supplier_name_variants, suppliers_sql.SUPPLIER_NAME_VARIANTS_SQL),
     "cross_source_suppliers": (jobs.cross_source_suppliers, suppliers_sql.CROSS_SOURCE_SUPPLIERS_SQL),
+    "load_audit": (jobs.load_audit, quality_sql.LOAD_AUDIT_SQL),
+    "quarantine_register_rows": (jobs.quarantine_register_rows, quality_sql.QUARANTINE_REGISTER_ROWS_SQL),
+    "register_value_profile": (jobs.register_value_profile, quality_sql.REGISTER_VALUE_PROFILE_SQL),
+    "headline_stats": (jobs.headline_stats, analysis_sql.HEADLINE_STATS_SQL),
+    "read_exported_csv": (jobs.read_exported_csv, loaders_sql.STAGE_CONTRACTS_SQL),
 }

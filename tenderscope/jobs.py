@@ -370,3 +370,27 @@ def read_exported_csv(spark, data_dir):
     manifest = export_tables_csv(spark, data_dir)
     path = manifest.where(F.col("name") == "contracts").select("path").first()["path"]
     return read_csv(spark, path, C.CONTRACT_SCHEMA)
+
+
+# ---- incremental loads -----------------------------------------------------------------------------
+
+def merge_register_batch(spark, data_dir):
+    """Merge every landed batch in rank order into the register state, then publish source A."""
+    from tenderscope.plans import incremental
+    base = work_dir(spark, "register_state", input_fingerprint(spark, data_dir, ("register_rows", "batches")))
+    raw = register_raw(spark, data_dir)
+    order = read_table(spark, data_dir, "batches").select("batch", "batch_rank").limit(C.MAX_CONFIG_ROWS + 1)
+    batches = sorted(order.collect(), key=lambda r: (r.batch_rank, r.batch))
+    if len(batches) > C.MAX_CONFIG_ROWS:
+        raise ValueError("too many batches")
+    for b in batches:
+        incremental.merge_register_batch(spark, base, raw.where(F.col("batch") == b.batch))
+    return incremental.published_register(spark, base, rulebook(spark, data_dir))
+
+
+def append_feed_pages(spark, data_dir):
+    """Apply the landed pages to the staged feed (already applied pages are skipped); returns the table."""
+    from tenderscope.plans import incremental
+    base = work_dir(spark, "feed_appends", input_fingerprint(spark, data_dir, ("feed_pages",)))
+    incremental.append_feed_pages(spark, base, read_table(spark, data_dir, "feed_pages"))
+    return incremental.feed_table(spark, base, C.CONTRACT_SCHEMA)

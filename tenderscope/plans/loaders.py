@@ -31,9 +31,18 @@ def prepare_register(register_raw: DataFrame, rulebook: list[Rule],
     Only the key is cleaned before the deduplication shuffle; amounts, dates and the rulebook are
     evaluated after it, spread over the shuffle's partitions and only on the rows that survive.
     """
-    keyed = register_raw.withColumn("contract_id", clean_text("contract_id"))
-    typed = clean_register(dedupe_first(keyed))
-    kept = filter_period(typed, first, last)
+    return register_from_kept(dedupe_first(keyed_register(register_raw)), rulebook, first, last)
+
+
+def keyed_register(register_raw: DataFrame) -> DataFrame:
+    """Sheet rows with the deduplication key (trimmed register number, blank as null) in place."""
+    return register_raw.withColumn("contract_id", clean_text("contract_id"))
+
+
+def register_from_kept(kept: DataFrame, rulebook: list[Rule],
+                       first: int = C.FIRST_YEAR, last: int = C.LAST_YEAR) -> DataFrame:
+    """Canonical source-A contracts from the kept (earliest) sheet row of every contract id."""
+    kept = filter_period(clean_register(kept), first, last)
     classified = with_classification(kept, "description", rulebook)
     sector = F.when(F.col("cpv") != F.lit(C.UNCLASSIFIED_CODE), division("cpv"))
     return canonical(classified.withColumn("source", F.lit(C.SOURCE_REGISTER)).withColumn("sector", sector))

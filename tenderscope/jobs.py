@@ -394,3 +394,57 @@ def append_feed_pages(spark, data_dir):
     base = work_dir(spark, "feed_appends", input_fingerprint(spark, data_dir, ("feed_pages",)))
     incremental.append_feed_pages(spark, base, read_table(spark, data_dir, "feed_pages"))
     return incremental.feed_table(spark, base, C.CONTRACT_SCHEMA)
+
+
+# ---- streams ---------------------------------------------------------------------------------------
+
+def _register_stream(spark, data_dir, name):
+    from tenderscope.sources.tables import table_path
+    from tenderscope.streaming.register import RegisterStream
+    fp = input_fingerprint(spark, data_dir, ("register_rows", "batches", "rules"))
+    rows_path = table_path(data_dir, "register_rows")
+    schema = spark.read.parquet(rows_path).schema
+    return RegisterStream(spark, rows_path + "*", schema, read_table(spark, data_dir, "batches"),
+                          work_dir(spark, "streams", name, fp), rulebook(spark, data_dir))
+
+
+def stream_register_load(spark, data_dir):
+    """Register rows read as a stream; the kept row per contract id lives in streaming state."""
+    stream = _register_stream(spark, data_dir, "register_load")
+    stream.run()
+    return stream.contracts()
+
+
+def stream_split_alerts(spark, data_dir):
+    """Split alerts of source A kept current as register rows stream in, late rows included."""
+    from tenderscope.streaming.register import alert_keys
+    stream = _register_stream(spark, data_dir, "split_alerts")
+    schema = ("source string, supplier_id string, supplier_name string, contract_type string, buyer string, "
+              "window_start date, n_contracts bigint, window_net decimal(18,2), threshold decimal(18,2), "
+              "excess decimal(18,2)")
+    alerts = stream.maintain("alerts", alert_keys(), splitting.split_alerts, schema)
+    stream.run()
+    return alerts.result()
+
+
+def stream_hhi_by_buyer(spark, data_dir):
+    """Buyer concentration of source A kept current as register rows stream in."""
+    from tenderscope.streaming.register import buyer_keys
+    stream = _register_stream(spark, data_dir, "hhi_by_buyer")
+    schema = ("source string, buyer string, hhi double, n_contracts bigint, total decimal(18,2), "
+              "n_suppliers bigint")
+    hhi = stream.maintain("hhi", buyer_keys(), concentration.hhi_by_buyer, schema)
+    stream.run()
+    return hhi.result()
+
+
+def stream_feed_pages(spark, data_dir):
+    """API pages read as a stream into source-B contracts, each page once."""
+    from tenderscope.sources.tables import table_path
+    from tenderscope.streaming.feed import FeedStream
+    fp = input_fingerprint(spark, data_dir, ("feed_pages",))
+    pages_path = table_path(data_dir, "feed_pages")
+    stream = FeedStream(spark, pages_path + "*", spark.read.parquet(pages_path).schema,
+                        work_dir(spark, "streams", "feed_pages", fp))
+    stream.run()
+    return stream.contracts()

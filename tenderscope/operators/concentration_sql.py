@@ -32,6 +32,7 @@ BUYER_YEAR_HHI = hhi_ctes("buyer_year_hhi", ("source", "buyer", "year"), "", 5,
 SECTOR_HHI = hhi_ctes("sector_hhi", ("source", "sector"), "AND cpv <> '99999999'", 10, 20000)
 
 HHI_BY_BUYER_SQL = over_staged("SELECT * FROM buyer_hhi", BUYER_HHI)
+REGISTER_HHI_BY_BUYER_SQL = over_staged("SELECT * FROM buyer_hhi WHERE source = 'A'", BUYER_HHI)
 HHI_BY_BUYER_YEAR_SQL = over_staged("SELECT * FROM buyer_year_hhi", BUYER_YEAR_HHI)
 HHI_BY_SECTOR_SQL = over_staged("SELECT * FROM sector_hhi", SECTOR_HHI)
 

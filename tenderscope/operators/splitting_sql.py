@@ -41,6 +41,7 @@ ALERT_COLUMNS = ("source, supplier_id, supplier_name, contract_type, buyer, wind
                  "window_net, threshold, excess")
 
 SPLIT_ALERTS_SQL = over_staged(f"SELECT {ALERT_COLUMNS} FROM alerts", ALERTS)
+REGISTER_SPLIT_ALERTS_SQL = over_staged(f"SELECT {ALERT_COLUMNS} FROM alerts WHERE source = 'A'", ALERTS)
 
 ALERT_EVIDENCE_SQL = over_staged("""
 SELECT source, supplier_id, contract_type, window_start, window_end, CAST(len(contract_ids) AS BIGINT) AS n_members,

@@ -62,4 +62,10 @@ ORACLES = {
     "register_value_profile": (jobs.register_value_profile, quality_sql.REGISTER_VALUE_PROFILE_SQL),
     "headline_stats": (jobs.headline_stats, analysis_sql.HEADLINE_STATS_SQL),
     "read_exported_csv": (jobs.read_exported_csv, loaders_sql.STAGE_CONTRACTS_SQL),
+    "merge_register_batch": (jobs.merge_register_batch, loaders_sql.PREPARE_REGISTER_SQL),
+    "append_feed_pages": (jobs.append_feed_pages, loaders_sql.PREPARE_FEED_SQL),
+    "stream_register_load": (jobs.stream_register_load, loaders_sql.PREPARE_REGISTER_SQL),
+    "stream_feed_pages": (jobs.stream_feed_pages, loaders_sql.PREPARE_FEED_SQL),
+    "stream_split_alerts": (jobs.stream_split_alerts, splitting_sql.REGISTER_SPLIT_ALERTS_SQL),
+    "stream_hhi_by_buyer": (jobs.stream_hhi_by_buyer, concentration_sql.REGISTER_HHI_BY_BUYER_SQL),
 }

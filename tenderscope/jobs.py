@@ -448,3 +448,15 @@ def stream_feed_pages(spark, data_dir):
                         work_dir(spark, "streams", "feed_pages", fp))
     stream.run()
     return stream.contracts()
+
+
+# ---- entities and the learned model ----------------------------------------------------------------
+
+def supplier_name_resolution(spark, data_dir):
+    from tenderscope.operators.resolution import supplier_entities
+    return supplier_entities(contracts(spark, data_dir))
+
+
+def learned_category_model(spark, data_dir):
+    from tenderscope.operators.categories import learned_category_model as model
+    return model(contracts(spark, data_dir))

@@ -14,3 +14,5 @@ CLASSIFICATION_COVERAGE_SQL = over_staged("""
 SELECT n_classified, n_total, CASE WHEN n_total > 0 THEN round(n_classified * 100.0 / n_total, 1) END AS pct
 FROM (SELECT count(*) FILTER (WHERE cpv <> '99999999') AS n_classified, count(*) AS n_total
       FROM staged WHERE source = 'A')""")
+
+FAILED_FEED_PAGES_SQL = "SELECT page_id, fetched_at, success, error FROM feed_pages WHERE success IS NOT TRUE"

@@ -10,6 +10,7 @@ ORACLES = {
     "read_register_batches": (jobs.read_register_batches, cleaning_sql.READ_REGISTER_BATCHES_SQL),
     "union_batches": (jobs.union_batches, cleaning_sql.UNION_BATCHES_SQL),
     "read_api_pages": (jobs.read_api_pages, cleaning_sql.READ_API_PAGES_SQL),
+    "failed_feed_pages": (jobs.failed_feed_pages, jobs_sql.FAILED_FEED_PAGES_SQL),
     "conform_columns": (jobs.conform_columns, cleaning_sql.CONFORM_COLUMNS_SQL),
     "clean_amounts": (jobs.clean_amounts, cleaning_sql.CLEAN_AMOUNTS_SQL),
     "net_of_vat": (jobs.net_of_vat, cleaning_sql.NET_OF_VAT_SQL),

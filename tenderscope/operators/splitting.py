@@ -32,7 +32,8 @@ def alert_candidates(contracts: DataFrame) -> DataFrame:
                       & F.col("contract_type").isNotNull() & F.col("award_date").isNotNull())
 
 
-def split_alerts(contracts: DataFrame, days: int = C.SPLIT_WINDOW_DAYS, with_end: bool = False) -> DataFrame:
+def split_alerts(contracts: DataFrame, days: int = C.SPLIT_WINDOW_DAYS, with_end: bool = False,
+                 works=C.LIMIT_WORKS, other=C.LIMIT_OTHER) -> DataFrame:
     """One row per alert: window start, contract count, net sum, limit and excess over it."""
     daily = alert_candidates(contracts).groupBy(*ALERT_KEY, "award_date").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -46,7 +47,7 @@ def split_alerts(contracts: DataFrame, days: int = C.SPLIT_WINDOW_DAYS, with_end
         F.sum("_net").over(forward).cast(C.MONEY).alias("window_net"),
         F.max("award_date").over(forward).alias("window_end"),
     )
-    threshold = legal_limit("contract_type", "contains")
+    threshold = legal_limit("contract_type", "contains", works, other)
     alerts = windows.withColumn("threshold", threshold).where(
         (F.col("n_contracts") >= 2) & (F.col("window_net") > F.col("threshold")))
     cols = ["source", "supplier_id", F.col("_first.supplier_name").alias("supplier_name"), "contract_type",

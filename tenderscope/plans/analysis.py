@@ -92,7 +92,7 @@ def report_sections(contracts: DataFrame, watchlist: DataFrame) -> dict[str, Dat
     """The report: rankings, alerts with evidence, escalation, supplier tables and the headline."""
     tables = indicator_tables(contracts)
     watched = suppliers.watchlist_contracts(contracts, watchlist)
-    full_alerts = splitting.rank_alerts(tables["split_alerts"], tables["alert_evidence"], k=None)
+    full_alerts = splitting.alerts_with_evidence(tables["split_alerts"], tables["alert_evidence"])
     return {
         "headline": tables["headline_stats"],
         "buyer_ranking": tables["rank_buyers"],

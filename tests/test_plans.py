@@ -1,7 +1,7 @@
 """Physical plans: no cross joins, no Python in the hot path, no single-task window over contracts,
 and partition pruning on the staged table."""
 
-import re
+import json
 
 import pytest
 
@@ -21,14 +21,23 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unpartitioned_windows(df) -> int:
+    nodes = json.loads(df._jdf.queryExecution().optimizedPlan().toJSON())
+    return sum(1 for n in nodes if n.get("class", "").endswith(".Window") and not n.get("partitionSpec"))
+
+
 @pytest.mark.parametrize("name", CHECKED)
 def test_plan_shape(spark, name):
-    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    plan = plan_of(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     if name not in SMALL_WINDOWS:
-        unpartitioned = [line for line in plan.splitlines() if re.search(r"Window \[.*\], \[\], \[", line)]
-        assert not unpartitioned, unpartitioned
+        assert unpartitioned_windows(df) == 0
+
+
+def test_window_check_sees_small_windows(spark):
+    assert unpartitioned_windows(jobs.rank_sectors(spark, data_dir("sf0.001"))) == 1
 
 
 def test_source_filter_prunes_partitions(spark):

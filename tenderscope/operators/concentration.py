@@ -22,7 +22,9 @@ def hhi(df: DataFrame, by: list[str], supplier: str = "supplier_id", amount: str
     supplier's money is in the total but adds no share; the index is rounded to 6 places and is null
     when the total is 0.
     """
-    keyed = df.where(F.lit(True) if not by else F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in by)))
+    keyed = df
+    for key in by:
+        keyed = keyed.where(F.col(key).isNotNull())
     per_supplier = keyed.groupBy(*by, supplier).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s"))
     groups = per_supplier.groupBy(*by).agg(

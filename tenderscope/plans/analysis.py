@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderscope import config as C
 from tenderscope.operators import concentration, splitting, suppliers
+from tenderscope.sources.tables import literal_rows
 
 MANIFEST_SCHEMA = "name string, path string, format string, n_rows bigint"
 
@@ -119,7 +120,7 @@ def run_analysis(spark: SparkSession, contracts: DataFrame, base: str) -> DataFr
         path = posixpath.join(run, name)
         df.write.mode("errorifexists").parquet(path)
         rows.append((name, path, "parquet", spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    return literal_rows(spark, rows, MANIFEST_SCHEMA)
 
 
 def json_ready(df: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def export_report_sections(spark: SparkSession, contracts: DataFrame, watchlist:
         df = json_ready(section)
         df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
         rows.append((name, path, "json", spark.read.schema(df.schema).json(path).count()))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    return literal_rows(spark, rows, MANIFEST_SCHEMA)
 
 
 # CSV options that keep text exact: no whitespace trimming, quoted empty text distinct from null.
@@ -170,7 +171,7 @@ def export_tables_csv(spark: SparkSession, contracts: DataFrame, base: str) -> D
         path = posixpath.join(run, name)
         csv_ready(df).write.mode("errorifexists").options(**CSV_WRITE).csv(path)
         rows.append((name, path, "csv", spark.read.options(**CSV_READ).csv(path).count()))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    return literal_rows(spark, rows, MANIFEST_SCHEMA)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

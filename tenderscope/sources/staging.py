@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderscope.sources.tables import literal_rows
+
 MANIFEST_SCHEMA = "data_path string, build_id string, written_at timestamp, n_rows bigint"
 
 
@@ -42,8 +44,7 @@ def write_build(df: DataFrame, base: str, partition_by: tuple[str, ...] = (), fm
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(data_path)
-    manifest = spark.createDataFrame(
-        [(data_path, build_id, datetime.now(timezone.utc), None)], MANIFEST_SCHEMA)
+    manifest = literal_rows(spark, [(data_path, build_id, datetime.now(timezone.utc), None)], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(posixpath.join(base, "manifests", build_id))
     return data_path
 

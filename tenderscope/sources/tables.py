@@ -39,3 +39,18 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]
     for row in sorted(listing, key=lambda r: r.path):
         digest.update(f"{row.path}|{row.length}|{row.modificationTime}\n".encode())
     return digest.hexdigest()[:20]
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows (manifests, commit records) built on the JVM side, so no Python
+    worker is started for it."""
+    template = spark.createDataFrame([], schema)
+    fields = template.schema.fields
+    if not rows:
+        return template
+    frames = [spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+              for row in rows]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -69,10 +69,10 @@ def hhi_bands(buyer_hhi: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_buyers")))
 
 
-def concentration_summary(buyer_hhi: DataFrame, reference_source: str = C.SOURCE_FEED,
+def concentration_summary(buyer_hhi: DataFrame, baseline_source: str = C.SOURCE_FEED,
                           high: float = C.HHI_HIGH) -> DataFrame:
     """Per source: qualified buyers, exact median and mean HHI, buyers above `high`, and the ratio of
-    the source's median to the reference source's median (1 place)."""
+    the source's median to the baseline source's median (1 place)."""
     per_source = buyer_hhi.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_buyers"),
         F.median("hhi").alias("median_hhi"),
@@ -81,7 +81,7 @@ def concentration_summary(buyer_hhi: DataFrame, reference_source: str = C.SOURCE
     )
     # One row per source: the window below spans a handful of rows, never contracts.
     everything = Window.partitionBy()
-    ref_median = F.max(F.when(F.col("source") == reference_source, F.col("median_hhi"))).over(everything)
+    ref_median = F.max(F.when(F.col("source") == baseline_source, F.col("median_hhi"))).over(everything)
     ratio = F.when(ref_median != 0, F.round(F.col("median_hhi") / ref_median, 1))
     return per_source.select("source", "n_buyers", "median_hhi", "mean_hhi", "n_high",
                              ratio.alias("median_ratio"))

@@ -1,0 +1,143 @@
+"""Landed register workbooks (XLSX) read into sheet rows shaped like `register_rows`.
+
+Each workbook is decoded where it lies: `binaryFile` hands the bytes to `mapInArrow`, which opens the
+zip and streams the first sheet's XML into one row per non-empty cell (file, sheet row, column, text).
+Header mapping, title-row numbering and the pivot to named columns are Spark joins and aggregates.
+A workbook cannot be split, so one file is one task; memory per task is bounded by one file.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tenderscope.config import MAX_CONFIG_ROWS
+from tenderscope.sources.tables import broadcast_if_small
+
+# Workbook header texts of the register and the landed column each one is read into, in sheet order.
+REGISTER_HEADERS = (
+    ("N. DE REGISTRO DE CONTRATO", "n_registro_contrato"),
+    ("N. DE EXPEDIENTE", "n_expediente"),
+    ("CENTRO - SECCION", "centro_seccion"),
+    ("ORGANO DE CONTRATACION", "organo_contratacion"),
+    ("OBJETO DEL CONTRATO", "objeto_contrato"),
+    ("TIPO DE CONTRATO", "tipo_contrato"),
+    ("N. DE INVITACIONES CURSADAS", "n_invitaciones"),
+    ("INVITADOS A PRESENTAR OFERTA", "invitados"),
+    ("IMPORTE LICITACION IVA INC.", "importe_licitacion"),
+    ("N. LICITADORES PARTICIPANTES", "n_licitadores"),
+    ("NIF ADJUDICATARIO", "nif_adjudicatario"),
+    ("RAZON SOCIAL ADJUDICATARIO", "razon_social_adjudicatario"),
+    ("PYME", "pyme"),
+    ("IMPORTE ADJUDICACION IVA INC.", "importe_adjudicacion"),
+    ("FECHA DE ADJUDICACION", "fecha_adjudicacion"),
+    ("PLAZO", "plazo"),
+    ("FECHA DE INSCRIPCION", "fecha_inscripcion"),
+    ("ORGANISMO_CONTRATANTE", "organismo_contratante"),
+    ("ORGANISMO_PROMOTOR", "organismo_promotor"),
+)
+UNNAMED_COLUMN = "columna_0"
+
+CELL_SCHEMA = "path string, sheet_row int, col int, value string"
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter("{%s}t" % _NS["m"]))
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _first_sheet(zf: zipfile.ZipFile) -> str:
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
+    rid = wb.find("m:sheets/m:sheet", _NS).attrib[_REL]
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.attrib["Target"] for r in rels if r.attrib.get("Id") == rid)
+    return target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
+
+
+def decode_cells(path: str, content: bytes):
+    """(sheet row, column, text) of every non-empty cell of the first sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared = []
+        if "xl/sharedStrings.xml" in zf.namelist():
+            shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+        with zf.open(_first_sheet(zf)) as sheet:
+            for _, el in ET.iterparse(sheet):
+                if el.tag != "{%s}row" % _NS["m"]:
+                    continue
+                row_no = int(el.attrib["r"])
+                for c in el.findall("m:c", _NS):
+                    kind = c.attrib.get("t")
+                    if kind == "inlineStr":
+                        value = _text(c)
+                    else:
+                        v = c.find("m:v", _NS)
+                        value = None if v is None else v.text
+                        if kind == "s" and value is not None:
+                            value = shared[int(value)]
+                    if value is not None:
+                        yield row_no, _col_index(c.attrib["r"]), value
+                el.clear()
+
+
+def _decode_batches(batches):
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        out = {"path": [], "sheet_row": [], "col": [], "value": []}
+        for path, content in zip(paths, contents):
+            for row_no, col, value in decode_cells(path, content):
+                out["path"].append(path)
+                out["sheet_row"].append(row_no)
+                out["col"].append(col)
+                out["value"].append(value)
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+            [("path", pa.string()), ("sheet_row", pa.int32()), ("col", pa.int32()), ("value", pa.string())]))
+
+
+def workbook_cells(spark: SparkSession, paths: list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInArrow(_decode_batches, CELL_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, batches: DataFrame, landing_root: str) -> DataFrame:
+    """Sheet rows of every batch's workbook, shaped like `register_rows`.
+
+    Rows above the header keep their sheet row number as `fila` (the title rows), rows below it are
+    numbered on from there, and the unnamed leading column becomes `columna_0`.
+    """
+    small = batches.select("batch", "skip_rows", F.concat(F.lit(landing_root.rstrip("/") + "/"), "path").alias("_p"))
+    listed = small.limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(listed) > MAX_CONFIG_ROWS:
+        raise ValueError(f"more than {MAX_CONFIG_ROWS} batches")
+    cells = workbook_cells(spark, [r["_p"] for r in listed])
+    files = broadcast_if_small(small.select("batch", "skip_rows", F.col("_p").alias("_file")))
+    located = cells.withColumn("_file", F.regexp_replace("path", "^file:", "")).join(
+        files.withColumn("_file", F.regexp_replace("_file", "^file:", "")), "_file")
+    header_row = F.col("skip_rows") + 1
+    names = F.create_map(*[x for h, n in REGISTER_HEADERS for x in (F.lit(h), F.lit(n))])
+    headers = located.where(F.col("sheet_row") == header_row).select(
+        "batch", "col", names[F.upper(F.trim("value"))].alias("name"))
+    body = located.where(F.col("sheet_row") != header_row).withColumn(
+        "fila", (F.col("sheet_row") - F.when(F.col("sheet_row") > header_row, 1).otherwise(0)).cast("bigint"))
+    named = body.join(broadcast_if_small(headers), ["batch", "col"], "left").withColumn(
+        "name", F.coalesce("name", F.when(F.col("col") == 0, F.lit(UNNAMED_COLUMN))))
+    columns = [UNNAMED_COLUMN] + [n for _, n in REGISTER_HEADERS]
+    wide = named.where(F.col("name").isNotNull()).groupBy(F.col("batch").alias("lote"), "fila").pivot(
+        "name", columns).agg(F.first("value"))
+    return wide.select("lote", "fila", *columns)

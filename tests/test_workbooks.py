@@ -1,0 +1,80 @@
+"""Workbook reading: invented sheets written as XLSX with the standard library, read back by Spark."""
+
+import os
+import tempfile
+import zipfile
+from xml.sax.saxutils import escape
+
+from pyspark.sql import functions as F
+
+from support import data_dir, diff
+from tenderscope.sources.tables import read_table
+from tenderscope.sources.workbooks import REGISTER_HEADERS, UNNAMED_COLUMN, read_workbooks
+
+CONTENT_TYPES = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
+                 'content-types"><Default Extension="xml" ContentType="application/xml"/></Types>')
+WORKBOOK = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.'
+            'openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="Hoja1" sheetId="1" r:id="rId1"/>'
+            '</sheets></workbook>')
+RELS = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" '
+        'Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+
+
+def col_ref(i):
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def write_xlsx(path, rows):
+    """rows: list of lists of text or None; text goes to shared strings, numbers-as-text inline."""
+    shared, index, xml_rows = [], {}, []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, v in enumerate(row):
+            if v is None:
+                continue
+            ref = f"{col_ref(c)}{r}"
+            if c % 2:
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(v)}</t></is></c>')
+            else:
+                if v not in index:
+                    index[v] = len(shared)
+                    shared.append(v)
+                cells.append(f'<c r="{ref}" t="s"><v>{index[v]}</v></c>')
+        xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             + "".join(xml_rows) + "</sheetData></worksheet>")
+    sst = ('<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+           + "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in shared) + "</sst>")
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("[Content_Types].xml", CONTENT_TYPES)
+        zf.writestr("xl/workbook.xml", WORKBOOK)
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS)
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+        zf.writestr("xl/sharedStrings.xml", sst)
+
+
+def test_workbooks_read_back_as_sheet_rows(spark):
+    d = data_dir("sf0.001")
+    rows = read_table(spark, d, "register_rows")
+    batches = read_table(spark, d, "batches")
+    cols = [UNNAMED_COLUMN] + [n for _, n in REGISTER_HEADERS]
+    root = tempfile.mkdtemp(prefix="run-xlsx-", dir="/tmp")
+    for b in batches.collect():
+        part = rows.where(F.col("lote") == b.batch).orderBy("fila").collect()
+        sheet = []
+        for r in part:
+            if r.fila == b.skip_rows + 1:
+                sheet.append([None] + [h for h, _ in REGISTER_HEADERS])
+            sheet.append([r[c] for c in cols])
+        path = os.path.join(root, b.path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        write_xlsx(path, sheet)
+    got = read_workbooks(spark, batches, root)
+    expected = rows.select("lote", "fila", *cols)
+    nonblank = F.greatest(*[F.col(c).isNotNull() for c in cols])
+    assert not diff(got.collect(), expected.where(nonblank).collect())

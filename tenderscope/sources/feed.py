@@ -37,3 +37,24 @@ def read_api_pages(feed_pages: DataFrame) -> DataFrame:
 def failed_pages(feed_pages: DataFrame) -> DataFrame:
     """Pages whose response failed (success false or null), with the error text; they add no rows."""
     return feed_pages.where(~page_succeeded()).select("page_id", "fetched_at", "success", "error")
+
+
+RESPONSE_SCHEMA = (
+    "success boolean, error string, result struct<records: array<struct<"
+    + ", ".join(f"{f}: string" for f in RECORD_FIELDS) + ">>>"
+)
+
+
+def read_api_responses(spark, path: str, page_pattern: str = r"(\d+)\.json$") -> DataFrame:
+    """Landed API responses, one JSON document per file, as `feed_pages` rows.
+
+    The page id is the number at the end of the file name and the fetch time is the file's modification
+    time; records keep their array order. A failed response keeps its error text and has no records.
+    """
+    docs = spark.read.schema(RESPONSE_SCHEMA).option("multiLine", "true").json(path)
+    meta = F.col("_metadata")
+    return docs.select(
+        F.regexp_extract(meta["file_path"], page_pattern, 1).cast("bigint").alias("page_id"),
+        meta["file_modification_time"].cast("timestamp_ntz").alias("fetched_at"),
+        "success", "error", F.col("result.records").alias("records"),
+    )

@@ -228,6 +228,11 @@ def alert_evidence(spark, data_dir):
     return splitting.alert_evidence(c, splitting.split_alerts(c))
 
 
+def alert_members(spark, data_dir):
+    c = contracts(spark, data_dir)
+    return splitting.alert_members(c, splitting.split_alerts(c))
+
+
 def alert_summary(spark, data_dir):
     return splitting.alert_summary(split_alerts(spark, data_dir))
 

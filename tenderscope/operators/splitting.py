@@ -73,6 +73,18 @@ def alert_evidence(contracts: DataFrame, alerts: DataFrame, days: int = C.SPLIT_
                           ids.alias("contract_ids"))
 
 
+def alert_members(contracts: DataFrame, alerts: DataFrame, days: int = C.SPLIT_WINDOW_DAYS) -> DataFrame:
+    """One row per (alert, member contract): the evidence of each alert without building any list, so a
+    supplier whose windows hold very many contracts is spread over tasks by (key, day)."""
+    members = alert_candidates(contracts).select(*ALERT_KEY, F.col("award_date").alias("_day"), "contract_id",
+                                                 "ingest_seq", "net")
+    anchor_days = alerts.select(*ALERT_KEY, "window_start").withColumn(
+        "_day", F.explode(F.sequence("window_start", F.date_add("window_start", days))))
+    joined = anchor_days.join(members, [*ALERT_KEY, "_day"])
+    return joined.select(*ALERT_KEY, "window_start", "ingest_seq", "contract_id",
+                         F.col("_day").alias("award_date"), "net")
+
+
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Per source: alerts, distinct suppliers, the largest excess and who holds it (ties: smallest
     supplier id, then type, then start)."""

@@ -92,3 +92,9 @@ episodes AS (
          count(*) AS n_alerts
   FROM numbered GROUP BY source, supplier_id, contract_type, episode
 )""")
+
+ALERT_MEMBERS_SQL = over_staged("""
+SELECT a.source, a.supplier_id, a.contract_type, a.window_start, c.ingest_seq, c.contract_id, c.award_date, c.net
+FROM alerts a JOIN cand_ok c
+  ON c.source = a.source AND c.supplier_id = a.supplier_id AND c.contract_type = a.contract_type
+ AND c.award_date BETWEEN a.window_start AND a.window_start + INTERVAL 30 DAY""", ALERTS)

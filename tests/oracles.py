@@ -43,6 +43,7 @@ ORACLES = {
     "top_suppliers_by_buyer": (jobs.top_suppliers_by_buyer, concentration_sql.TOP_SUPPLIERS_BY_BUYER_SQL),
     "split_alerts": (jobs.split_alerts, splitting_sql.SPLIT_ALERTS_SQL),
     "alert_evidence": (jobs.alert_evidence, splitting_sql.ALERT_EVIDENCE_SQL),
+    "alert_members": (jobs.alert_members, splitting_sql.ALERT_MEMBERS_SQL),
     "alert_summary": (jobs.alert_summary, splitting_sql.ALERT_SUMMARY_SQL),
     "rank_alerts": (jobs.rank_alerts, splitting_sql.RANK_ALERTS_SQL),
     "threshold_breaches": (jobs.threshold_breaches, splitting_sql.THRESHOLD_BREACHES_SQL),

@@ -112,17 +112,34 @@ def _fresh(base: str) -> str:
     return posixpath.join(base, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12])
 
 
-def run_analysis(spark: SparkSession, contracts: DataFrame, base: str) -> DataFrame:
-    """Write every indicator table as Parquet under a fresh folder and return the manifest with row counts."""
-    run = _fresh(base)
-    rows = []
-    for name, df in indicator_tables(contracts).items():
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], run: str, fmt: str,
+                 options: dict[str, str] | None = None, parallelism: int = 4) -> DataFrame:
+    """Write every table to its own folder under `run`, counting rows while writing; returns the manifest.
+
+    The writes are independent Spark jobs submitted from a few threads, so the scheduler can overlap
+    them instead of running nineteen small jobs one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from pyspark.sql import Observation
+
+    def write_one(item):
+        name, df = item
         path = posixpath.join(run, name)
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((name, path, "parquet", spark.read.parquet(path).count()))
+        seen = Observation(f"rows_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").options(**(options or {})) \
+            .format(fmt).save(path)
+        return name, path, fmt, seen.get["n"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(write_one, tables.items()))
     return literal_rows(spark, rows, MANIFEST_SCHEMA)
 
 
+def run_analysis(spark: SparkSession, contracts: DataFrame, base: str) -> DataFrame:
+    """Write every indicator table as Parquet under a fresh folder and return the manifest with row counts."""
+    return write_tables(spark, indicator_tables(contracts), _fresh(base), "parquet")
+
+
 def json_ready(df: DataFrame) -> DataFrame:
     """Map columns get text keys, which the JSON writer requires."""
     cols = []
@@ -136,14 +153,8 @@ def json_ready(df: DataFrame) -> DataFrame:
 
 def export_report_sections(spark: SparkSession, contracts: DataFrame, watchlist: DataFrame, base: str) -> DataFrame:
     """Write each report section as its own JSON dataset with nulls written out; returns the manifest."""
-    run = _fresh(base)
-    rows = []
-    for name, section in report_sections(contracts, watchlist).items():
-        path = posixpath.join(run, name)
-        df = json_ready(section)
-        df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-        rows.append((name, path, "json", spark.read.schema(df.schema).json(path).count()))
-    return literal_rows(spark, rows, MANIFEST_SCHEMA)
+    sections = {name: json_ready(df) for name, df in report_sections(contracts, watchlist).items()}
+    return write_tables(spark, sections, _fresh(base), "json", {"ignoreNullFields": "false"})
 
 
 # CSV options that keep text exact: no whitespace trimming, quoted empty text distinct from null.
@@ -164,14 +175,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, contracts: DataFrame, base: str) -> DataFrame:
     """Write the cleaned contracts and every indicator table as headed UTF-8 CSV; returns the manifest."""
-    run = _fresh(base)
-    rows = []
     tables = {"contracts": contracts, **indicator_tables(contracts)}
-    for name, df in tables.items():
-        path = posixpath.join(run, name)
-        csv_ready(df).write.mode("errorifexists").options(**CSV_WRITE).csv(path)
-        rows.append((name, path, "csv", spark.read.options(**CSV_READ).csv(path).count()))
-    return literal_rows(spark, rows, MANIFEST_SCHEMA)
+    return write_tables(spark, {n: csv_ready(df) for n, df in tables.items()}, _fresh(base), "csv", CSV_WRITE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

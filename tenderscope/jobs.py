@@ -23,6 +23,9 @@ from tenderscope.sources.tables import input_fingerprint, read_table
 
 CONTRACT_INPUTS = ("register_rows", "batches", "rules", "feed_pages")
 
+# Version of the on-disk layout of stream state and sinks; a new layout never resumes an old one.
+STREAM_LAYOUT = "layout-2"
+
 
 # ---- landed inputs -------------------------------------------------------------------------------
 
@@ -410,7 +413,7 @@ def _register_stream(spark, data_dir, name):
     rows_path = table_path(data_dir, "register_rows")
     schema = spark.read.parquet(rows_path).schema
     return RegisterStream(spark, rows_path + "*", schema, read_table(spark, data_dir, "batches"),
-                          work_dir(spark, "streams", name, fp), rulebook(spark, data_dir))
+                          work_dir(spark, "streams", STREAM_LAYOUT, name, fp), rulebook(spark, data_dir))
 
 
 def stream_register_load(spark, data_dir):
@@ -450,7 +453,7 @@ def stream_feed_pages(spark, data_dir):
     fp = input_fingerprint(spark, data_dir, ("feed_pages",))
     pages_path = table_path(data_dir, "feed_pages")
     stream = FeedStream(spark, pages_path + "*", spark.read.parquet(pages_path).schema,
-                        work_dir(spark, "streams", "feed_pages", fp))
+                        work_dir(spark, "streams", STREAM_LAYOUT, "feed_pages", fp))
     stream.run()
     return stream.contracts()
 

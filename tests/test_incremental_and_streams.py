@@ -76,6 +76,27 @@ def test_register_merge_is_idempotent_and_equals_rebuild(spark):
     assert not diff(got, jobs.prepare_register(spark, d).collect())
 
 
+def test_register_merge_appends_in_rank_order_and_rewrites_on_backfill(spark):
+    d = data_dir("odd")
+    raw = jobs.register_raw(spark, d)
+    rules = jobs.rulebook(spark, d)
+    expected = jobs.prepare_register(spark, d).collect()
+    in_order = fresh("run-merge-")
+    for name in ("lote_1", "lote_2", "lote_3"):
+        incremental.merge_register_batch(spark, in_order, raw.where(F.col("batch") == name))
+    manifest = incremental._state_manifest(spark, in_order)
+    assert len(manifest.segments) == 3 and manifest.seq == 3
+    assert not diff(incremental.published_register(spark, in_order, rules).collect(), expected)
+    state = incremental.register_state(spark, in_order)
+    assert state.count() == state.select("contract_id").distinct().count()
+
+    backfill = fresh("run-merge-")
+    for name in ("lote_3", "lote_2", "lote_1"):
+        incremental.merge_register_batch(spark, backfill, raw.where(F.col("batch") == name))
+    assert len(incremental._state_manifest(spark, backfill).segments) == 1
+    assert not diff(incremental.published_register(spark, backfill, rules).collect(), expected)
+
+
 def test_feed_append_skips_applied_pages(spark):
     d = data_dir("odd")
     pages = read_table(spark, d, "feed_pages")

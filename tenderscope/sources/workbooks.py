@@ -1,8 +1,10 @@
 """Landed register workbooks (XLSX) read into sheet rows shaped like `register_rows`.
 
 Each workbook is decoded where it lies: `binaryFile` hands the bytes to `mapInArrow`, which opens the
-zip and streams the first sheet's XML into one row per non-empty cell (file, sheet row, column, text).
-Header mapping, title-row numbering and the pivot to named columns are Spark joins and aggregates.
+zip and streams the first sheet's XML into one row per non-empty cell (file, sheet row, column, text, and
+the workbook's date origin when the cell's number format is a date). Turning date serials into day-first
+date text, header mapping, title-row numbering and the pivot to named columns are Spark expressions,
+joins and aggregates.
 A workbook cannot be split, so one file is one task; memory per task is bounded by one file.
 """
 
@@ -15,7 +17,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope.config import MAX_CONFIG_ROWS
@@ -45,7 +47,13 @@ REGISTER_HEADERS = (
 )
 UNNAMED_COLUMN = "columna_0"
 
-CELL_SCHEMA = "path string, sheet_row int, col int, value string"
+CELL_SCHEMA = "path string, sheet_row int, col int, value string, date_origin string"
+# Built-in number formats that show a date (with or without a time of day): ECMA-376 part 1, 18.8.30.
+BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 22})
+# Day zero of the two serial date systems of spreadsheets (the 1900 system counts from 1899-12-30 for
+# every date after February 1900).
+DATE_ORIGIN_1900 = "1899-12-30"
+DATE_ORIGIN_1904 = "1904-01-01"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
@@ -70,9 +78,39 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     return target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
 
 
+def is_date_format(code: str) -> bool:
+    """Whether a custom number format shows a date: a day or year token outside quoted text, escaped
+    characters and bracketed sections (colours, locales, elapsed time)."""
+    bare = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code).lower()
+    return bool(re.search(r"[dy]", bare))
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Indexes of the cell styles whose number format is a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    custom = {int(f.attrib["numFmtId"]): f.attrib.get("formatCode", "")
+              for f in styles.findall("m:numFmts/m:numFmt", _NS)}
+    out = set()
+    for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)):
+        fmt = int(xf.attrib.get("numFmtId", "0"))
+        if fmt in BUILTIN_DATE_FORMATS or (fmt in custom and is_date_format(custom[fmt])):
+            out.add(i)
+    return out
+
+
+def _date_origin(zf: zipfile.ZipFile) -> str:
+    pr = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    flag = "" if pr is None else pr.attrib.get("date1904", "")
+    return DATE_ORIGIN_1904 if flag.lower() in ("1", "true") else DATE_ORIGIN_1900
+
+
 def decode_cells(path: str, content: bytes):
-    """(sheet row, column, text) of every non-empty cell of the first sheet."""
+    """(sheet row, column, text, date origin) of every non-empty cell of the first sheet; the date origin
+    is set only for numeric cells whose style is a date format."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        date_styles, origin = _date_styles(zf), _date_origin(zf)
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
@@ -83,6 +121,7 @@ def decode_cells(path: str, content: bytes):
                 row_no = int(el.attrib["r"])
                 for c in el.findall("m:c", _NS):
                     kind = c.attrib.get("t")
+                    dated = None
                     if kind == "inlineStr":
                         value = _text(c)
                     else:
@@ -90,8 +129,10 @@ def decode_cells(path: str, content: bytes):
                         value = None if v is None else v.text
                         if kind == "s" and value is not None:
                             value = shared[int(value)]
+                        elif kind in (None, "n") and int(c.attrib.get("s", "0")) in date_styles:
+                            dated = origin
                     if value is not None:
-                        yield row_no, _col_index(c.attrib["r"]), value
+                        yield row_no, _col_index(c.attrib["r"]), value, dated
                 el.clear()
 
 
@@ -99,15 +140,30 @@ def _decode_batches(batches):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
-        out = {"path": [], "sheet_row": [], "col": [], "value": []}
+        out = {"path": [], "sheet_row": [], "col": [], "value": [], "date_origin": []}
         for path, content in zip(paths, contents):
-            for row_no, col, value in decode_cells(path, content):
+            for row_no, col, value, origin in decode_cells(path, content):
                 out["path"].append(path)
                 out["sheet_row"].append(row_no)
                 out["col"].append(col)
                 out["value"].append(value)
+                out["date_origin"].append(origin)
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-            [("path", pa.string()), ("sheet_row", pa.int32()), ("col", pa.int32()), ("value", pa.string())]))
+            [("path", pa.string()), ("sheet_row", pa.int32()), ("col", pa.int32()), ("value", pa.string()),
+             ("date_origin", pa.string())]))
+
+
+def serial_date_text(value: Column | str, origin: Column | str) -> Column:
+    """Day-first text of a spreadsheet date serial counted from `origin`: dd/MM/yyyy, followed by
+    HH:mm:ss when the serial carries a time of day (rounded to the second)."""
+    serial = F.col(value) if isinstance(value, str) else value
+    seconds = F.round(serial.try_cast("double") * 86400).cast("long")
+    days = F.floor(seconds / 86400).cast("int")
+    clock = F.pmod(seconds, F.lit(86400))
+    day = F.date_format(F.date_add(F.to_date(origin), days), "dd/MM/yyyy")
+    time = F.format_string("%02d:%02d:%02d", (clock / 3600).cast("int"), (clock % 3600 / 60).cast("int"),
+                           clock % 60)
+    return F.when(clock == 0, day).otherwise(F.concat_ws(" ", day, time))
 
 
 def workbook_cells(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -125,7 +181,9 @@ def read_workbooks(spark: SparkSession, batches: DataFrame, landing_root: str) -
     listed = small.limit(MAX_CONFIG_ROWS + 1).collect()
     if len(listed) > MAX_CONFIG_ROWS:
         raise ValueError(f"more than {MAX_CONFIG_ROWS} batches")
-    cells = workbook_cells(spark, [r["_p"] for r in listed])
+    cells = workbook_cells(spark, [r["_p"] for r in listed]).withColumn(
+        "value", F.when(F.col("date_origin").isNull(), F.col("value")).otherwise(
+            F.coalesce(serial_date_text("value", "date_origin"), F.col("value"))))
     files = broadcast_if_small(small.select("batch", "skip_rows", F.col("_p").alias("_file")))
     located = cells.withColumn("_file", F.regexp_replace("path", "^file:", "")).join(
         files.withColumn("_file", F.regexp_replace("_file", "^file:", "")), "_file")

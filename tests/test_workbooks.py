@@ -1,15 +1,17 @@
 """Workbook reading: invented sheets written as XLSX with the standard library, read back by Spark."""
 
 import os
+import re
 import tempfile
 import zipfile
+from datetime import datetime
 from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
 from support import data_dir, diff
 from tenderscope.sources.tables import read_table
-from tenderscope.sources.workbooks import REGISTER_HEADERS, UNNAMED_COLUMN, read_workbooks
+from tenderscope.sources.workbooks import REGISTER_HEADERS, UNNAMED_COLUMN, is_date_format, read_workbooks
 
 CONTENT_TYPES = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
                  'content-types"><Default Extension="xml" ContentType="application/xml"/></Types>')
@@ -29,8 +31,39 @@ def col_ref(i):
     return s
 
 
-def write_xlsx(path, rows):
-    """rows: list of lists of text or None; text goes to shared strings, numbers-as-text inline."""
+STYLES = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts count="2">'
+          '<numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm:ss"/><numFmt numFmtId="165" formatCode="#,##0.00\\ &quot;d&quot;"/>'
+          '</numFmts><cellXfs count="4"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+          '</cellXfs></styleSheet>')
+DAY_FIRST = re.compile(r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2}):(\d{2}))?\s*$")
+
+
+def date_serial(text, origin):
+    """Spreadsheet serial of a day-first date text, or None when the text is not one."""
+    m = DAY_FIRST.match(text or "")
+    if not m:
+        return None
+    d, mo, y, hh, mm, ss = m.groups()
+    try:
+        stamp = datetime(int(y), int(mo), int(d), int(hh or 0), int(mm or 0), int(ss or 0))
+    except ValueError:
+        return None
+    delta = stamp - origin
+    return delta.days + delta.seconds / 86400
+
+
+def normal_date(text):
+    """The zero-padded day-first text of a date, with its time of day unless it is midnight."""
+    d, mo, y, hh, mm, ss = DAY_FIRST.match(text).groups()
+    day = f"{int(d):02d}/{int(mo):02d}/{y}"
+    clock = f"{int(hh or 0):02d}:{int(mm or 0):02d}:{int(ss or 0):02d}"
+    return day if clock == "00:00:00" else f"{day} {clock}"
+
+
+def write_xlsx(path, rows, date_cols=(), date1904=False):
+    """rows: list of lists of text or None; text goes to shared strings, numbers-as-text inline. Valid
+    day-first dates in `date_cols` are stored as date serials with a date style, as spreadsheets do."""
+    origin = datetime(1904, 1, 1) if date1904 else datetime(1899, 12, 30)
     shared, index, xml_rows = [], {}, []
     for r, row in enumerate(rows, start=1):
         cells = []
@@ -38,7 +71,11 @@ def write_xlsx(path, rows):
             if v is None:
                 continue
             ref = f"{col_ref(c)}{r}"
-            if c % 2:
+            serial = date_serial(v, origin) if c in date_cols else None
+            if serial is not None:
+                style = 1 if serial == int(serial) else 2
+                cells.append(f'<c r="{ref}" s="{style}"><v>{serial!r}</v></c>')
+            elif c % 2:
                 cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(v)}</t></is></c>')
             else:
                 if v not in index:
@@ -52,7 +89,9 @@ def write_xlsx(path, rows):
            + "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in shared) + "</sst>")
     with zipfile.ZipFile(path, "w") as zf:
         zf.writestr("[Content_Types].xml", CONTENT_TYPES)
-        zf.writestr("xl/workbook.xml", WORKBOOK)
+        zf.writestr("xl/workbook.xml", WORKBOOK.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+                    if date1904 else WORKBOOK)
+        zf.writestr("xl/styles.xml", STYLES)
         zf.writestr("xl/_rels/workbook.xml.rels", RELS)
         zf.writestr("xl/worksheets/sheet1.xml", sheet)
         zf.writestr("xl/sharedStrings.xml", sst)
@@ -78,3 +117,44 @@ def test_workbooks_read_back_as_sheet_rows(spark):
     expected = rows.select("lote", "fila", *cols)
     nonblank = F.greatest(*[F.col(c).isNotNull() for c in cols])
     assert not diff(got.collect(), expected.where(nonblank).collect())
+
+
+def test_date_formats_are_told_from_number_formats():
+    assert is_date_format("dd/mm/yyyy")
+    assert is_date_format("[$-409]d-mmm-yy;@")
+    assert not is_date_format("0.00")
+    assert not is_date_format('#,##0.00 "d"')
+    assert not is_date_format("[Red]#,##0")
+    assert not is_date_format("h:mm:ss")
+
+
+def test_date_cells_read_back_as_day_first_text(spark):
+    """Date columns stored as serials with date styles (1900 and 1904 systems, with and without a time
+    of day) read back as dd/MM/yyyy text that parses to the landed date."""
+    d = data_dir("sf0.001")
+    rows = read_table(spark, d, "register_rows")
+    batches = read_table(spark, d, "batches")
+    cols = [UNNAMED_COLUMN] + [n for _, n in REGISTER_HEADERS]
+    date_cols = {cols.index("fecha_adjudicacion"), cols.index("fecha_inscripcion")}
+    root = tempfile.mkdtemp(prefix="run-xlsx-", dir="/tmp")
+    expected = []
+    for k, b in enumerate(batches.orderBy("batch_rank").collect()):
+        origin = datetime(1904, 1, 1) if k % 2 else datetime(1899, 12, 30)
+        sheet = []
+        for r in rows.where(F.col("lote") == b.batch).orderBy("fila").collect():
+            if r.fila == b.skip_rows + 1:
+                sheet.append([None] + [h for h, _ in REGISTER_HEADERS])
+            values = [r[c] for c in cols]
+            if r.fila == b.skip_rows + 2:
+                values[cols.index("fecha_inscripcion")] = "07/02/2024 13:45:30"
+            sheet.append(values)
+            want = [normal_date(v) if i in date_cols and date_serial(v, origin) is not None else v
+                    for i, v in enumerate(values)]
+            if any(w is not None for w in want):
+                expected.append((b.batch, r.fila, *want))
+        path = os.path.join(root, b.path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        write_xlsx(path, sheet, date_cols, date1904=bool(k % 2))
+    got = read_workbooks(spark, batches, root).collect()
+    assert any("13:45:30" in (r.fecha_inscripcion or "") for r in got)
+    assert not diff(got, expected)

@@ -243,7 +243,7 @@ def alert_summary(spark, data_dir):
 def rank_alerts(spark, data_dir, k: int = 30):
     c = contracts(spark, data_dir)
     alerts = splitting.split_alerts(c)
-    return splitting.rank_alerts(alerts, splitting.alert_evidence(c, alerts), k)
+    return splitting.rank_alerts(alerts, c, k)
 
 
 def threshold_breaches(spark, data_dir):

@@ -100,11 +100,16 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
              F.substring(F.col("_top.buyer"), 1, 50).alias("top_buyer"))
 
 
-def rank_alerts(alerts: DataFrame, evidence: DataFrame, k: int = 30) -> DataFrame:
-    """Top k alerts per source by excess, with evidence; money in whole euros after ranking."""
+def rank_alerts(alerts: DataFrame, contracts: DataFrame, k: int = 30,
+                days: int = C.SPLIT_WINDOW_DAYS) -> DataFrame:
+    """Top k alerts per source by excess, with evidence; money in whole euros after ranking.
+
+    Alerts are ranked first, so member evidence is gathered for the k ranked alerts of each source only,
+    not for every alert."""
     ranked = top_k_per_group(alerts, ["source"],
                              [F.desc("excess"), F.asc("supplier_id"), F.asc("contract_type"),
                               F.asc("window_start")], k)
+    evidence = alert_evidence(contracts, ranked, days)
     joined = ranked.join(evidence.select(*ALERT_KEY, "window_start", "window_end", "contract_ids"),
                          [*ALERT_KEY, "window_start"], "left")
     euros = lambda c: F.bround(c, 0).cast(C.WHOLE_EUROS)

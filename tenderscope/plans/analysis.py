@@ -79,7 +79,7 @@ def indicator_tables(contracts: DataFrame) -> dict[str, DataFrame]:
         "split_alerts": alerts,
         "alert_evidence": evidence,
         "alert_summary": splitting.alert_summary(alerts),
-        "rank_alerts": splitting.rank_alerts(alerts, evidence),
+        "rank_alerts": splitting.rank_alerts(alerts, contracts),
         "threshold_breaches": splitting.threshold_breaches(contracts),
         "supplier_year_stats": year_stats,
         "price_escalation": suppliers.price_escalation(year_stats),

@@ -64,15 +64,20 @@ PROFILE_FIELDS = (
 
 
 def register_value_profile(register_raw: DataFrame) -> DataFrame:
-    """Per batch and field: rows, null cells, blank cells, and present cells that fail to parse."""
-    cells = []
-    for field, raw, parse in PROFILE_FIELDS:
+    """Per batch and field: rows, null cells, blank cells, and present cells that fail to parse.
+
+    One aggregate per batch with three conditional counts per field; only its few result rows are
+    unpivoted to one row per field."""
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for i, (_, raw, parse) in enumerate(PROFILE_FIELDS):
         c = F.col(raw)
-        blank = c.isNotNull() & clean_text(c).isNull()
-        bad = (clean_text(c).isNotNull() & parse(c).isNull()) if parse else F.lit(False)
-        cells.append(F.struct(F.lit(field).alias("field"), c.isNull().cast("int").alias("is_null"),
-                              blank.cast("int").alias("is_blank"), bad.cast("int").alias("is_bad")))
-    exploded = register_raw.select("batch", F.explode(F.array(*cells)).alias("cell")).select("batch", "cell.*")
-    return exploded.groupBy("batch", "field").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("is_null").cast("bigint").alias("n_null"),
-        F.sum("is_blank").cast("bigint").alias("n_blank"), F.sum("is_bad").cast("bigint").alias("n_unreadable"))
+        present = clean_text(c).isNotNull()
+        bad = (present & parse(c).isNull()) if parse else F.lit(False)
+        aggs += [F.count_if(c.isNull()).alias(f"_null_{i}"), F.count_if(c.isNotNull() & ~present).alias(f"_blank_{i}"),
+                 F.count_if(bad).alias(f"_bad_{i}")]
+    per_batch = register_raw.groupBy("batch").agg(*aggs)
+    fields = [F.struct(F.lit(field).alias("field"), F.col(f"_null_{i}").alias("n_null"),
+                       F.col(f"_blank_{i}").alias("n_blank"), F.col(f"_bad_{i}").alias("n_unreadable"))
+              for i, (field, _, _) in enumerate(PROFILE_FIELDS)]
+    return per_batch.select("batch", "n_rows", F.explode(F.array(*fields)).alias("f")).select(
+        "batch", "f.field", "n_rows", "f.n_null", "f.n_blank", "f.n_unreadable")

@@ -7,14 +7,26 @@ import posixpath
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "tenderscope",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
-    """A session with adaptive execution on. On a cluster leave `master` to spark-submit and pass the
-    shared checkpoint folder through `spark.checkpoint.dir` instead."""
+def build_session(master: str | None = "local[*]", app_name: str = "tenderscope",
+                  shuffle_partitions: int | None = 8, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with adaptive execution on.
+
+    On a cluster pass `master=None` and `shuffle_partitions=None`, so spark-submit's settings apply:
+    there `spark.sql.shuffle.partitions` should be set high (about the largest shuffle divided by
+    128 MB, e.g. several thousand for a full register) and adaptive execution coalesces each shuffle
+    down to partitions of the advisory size, splits skewed join partitions, and never lets a hot key
+    shrink the number of tasks. The shared checkpoint folder comes through `spark.checkpoint.dir`.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -29,15 +29,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFr
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
     """Digest of the input files (path, size, modification time), so staged results are reused only
-    for unchanged inputs. Only file metadata is read; the listing is one row per file."""
+    for unchanged inputs. Only file metadata is read, and the digest is an order-free aggregate of two
+    64-bit hashes per file computed by Spark, so one row reaches the driver however many files there are."""
     paths = [table_path(data_dir, n) for n in names]
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-        .select("path", "length", "modificationTime").collect()
+        .select("path", "length", "modificationTime")
     )
-    digest = hashlib.sha256()
-    for row in sorted(listing, key=lambda r: r.path):
-        digest.update(f"{row.path}|{row.length}|{row.modificationTime}\n".encode())
+    wide = "decimal(38,0)"
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast(wide)).alias("a"),
+        F.sum(F.hash("path", "length", "modificationTime").cast(wide)).alias("b"),
+    ).first()
+    digest = hashlib.sha256("|".join(str(v) for v in (*paths, row.n, row.a, row.b)).encode())
     return digest.hexdigest()[:20]
 
 

@@ -48,3 +48,16 @@ def test_source_filter_prunes_partitions(spark):
 def test_top_k_limits_before_shuffle(spark):
     plan = plan_of(jobs.rank_buyers(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_input_fingerprint_follows_the_files(spark):
+    import tempfile
+    from tenderscope.sources.tables import input_fingerprint, read_table, table_path
+    root = tempfile.mkdtemp(prefix="run-inputs-", dir="/tmp")
+    for name in ("batches", "rules"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(table_path(root, name))
+    first = input_fingerprint(spark, root, ("batches", "rules"))
+    assert input_fingerprint(spark, root, ("batches", "rules")) == first
+    assert input_fingerprint(spark, root, ("batches",)) != first
+    read_table(spark, root, "batches").limit(1).write.mode("append").parquet(table_path(root, "batches"))
+    assert input_fingerprint(spark, root, ("batches", "rules")) != first

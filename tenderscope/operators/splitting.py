@@ -104,19 +104,25 @@ def rank_alerts(alerts: DataFrame, contracts: DataFrame, k: int = 30,
                 days: int = C.SPLIT_WINDOW_DAYS) -> DataFrame:
     """Top k alerts per source by excess, with evidence; money in whole euros after ranking.
 
-    Alerts are ranked first, so member evidence is gathered for the k ranked alerts of each source only,
-    not for every alert."""
+    Alerts are ranked first and the k ranked alerts of each source are expanded to their window days and
+    matched with member contracts directly, so the alert windows are computed once and evidence is
+    gathered for the ranked alerts only. The expanded days are at most k x (days + 1) rows per source
+    (the loaders set two sources), so they are broadcast and the contracts are matched where they are
+    scanned, without a shuffle. Every alert has members (its count includes them), so the join is inner.
+    """
     ranked = top_k_per_group(alerts, ["source"],
                              [F.desc("excess"), F.asc("supplier_id"), F.asc("contract_type"),
                               F.asc("window_start")], k)
-    evidence = alert_evidence(contracts, ranked, days)
-    joined = ranked.join(evidence.select(*ALERT_KEY, "window_start", "window_end", "contract_ids"),
-                         [*ALERT_KEY, "window_start"], "left")
+    members = alert_candidates(contracts).select(*ALERT_KEY, F.col("award_date").alias("_day"), "contract_id")
+    window_days = ranked.withColumn("_day", F.explode(F.sequence("window_start", F.date_add("window_start", days))))
+    joined = F.broadcast(window_days).join(members, [*ALERT_KEY, "_day"]).groupBy(*ranked.columns).agg(
+        F.max("_day").alias("window_end"), F.sort_array(F.collect_list(F.struct("contract_id"))).alias("_ids"))
     euros = lambda c: F.bround(c, 0).cast(C.WHOLE_EUROS)
     return joined.select("source", F.col("rank").cast("int").alias("rank"), "supplier_id", "supplier_name",
                          "contract_type", "buyer", "window_start", "window_end", "n_contracts",
                          euros("window_net").alias("window_net"), euros("threshold").alias("threshold"),
-                         euros("excess").alias("excess"), "contract_ids")
+                         euros("excess").alias("excess"),
+                         F.transform("_ids", lambda s: s["contract_id"]).alias("contract_ids"))
 
 
 def alerts_with_evidence(alerts: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -97,6 +97,18 @@ def test_register_merge_appends_in_rank_order_and_rewrites_on_backfill(spark):
     assert not diff(incremental.published_register(spark, backfill, rules).collect(), expected)
 
 
+def test_register_merge_folds_segments_past_the_limit(spark, monkeypatch):
+    d = data_dir("odd")
+    raw = jobs.register_raw(spark, d)
+    monkeypatch.setattr(incremental, "MAX_STATE_SEGMENTS", 2)
+    base = fresh("run-merge-")
+    for name in ("lote_1", "lote_2", "lote_3"):
+        incremental.merge_register_batch(spark, base, raw.where(F.col("batch") == name))
+    assert len(incremental._state_manifest(spark, base).segments) == 1
+    got = incremental.published_register(spark, base, jobs.rulebook(spark, d)).collect()
+    assert not diff(got, jobs.prepare_register(spark, d).collect())
+
+
 def test_feed_append_skips_applied_pages(spark):
     d = data_dir("odd")
     pages = read_table(spark, d, "feed_pages")

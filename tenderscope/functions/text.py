@@ -20,7 +20,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind, including no-break spaces."""
-    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -38,7 +38,7 @@ JOINED_WORDS = 64
 COMMON_SETS = 32
 MAX_COMMON = 1 << 20
 
-ENTRIES_PER_BUCKET = 4_000_000
+WORDS_PER_BUCKET = 1 << 20
 BLOCK_SETS = 2048
 BATCH_SHINGLES = 2_000_000
 
@@ -215,7 +215,6 @@ def similar_components(docs: DataFrame) -> DataFrame:
     Equal sets are one node. Groups of candidates are verified in blocks of bounded size, every pair of blocks
     once, so neither a large group of copies nor a long text has to fit one task as a whole group.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     found = texts.mapInArrow(_summaries, "id long, text_hash long, n_shingles long, node long, shingle long, sets long").checkpoint()
     summaries = found.where("shingle is null")
@@ -225,8 +224,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     )
     common = np.sort(common["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(partitions, summaries.count() * 2 * JOINED_WORDS // ENTRIES_PER_BUCKET)
+    # A set has a link in each bucket at most for each of its words there, so more buckets than needed cost links.
+    n_buckets = 1 + summaries.count() * 2 * JOINED_WORDS // WORDS_PER_BUCKET
     buckets = texts.select("text").mapInArrow(_sketched(common, n_buckets), "bucket long, words binary, nodes binary")
     candidates = connected_components(buckets.groupBy("bucket").applyInArrow(_candidates, "a long, b long"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderscope.functions.text import strip_space
 
 # Day-first dates: d/M/yyyy or dd/MM/yy, optionally followed by a time of day that is ignored.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?:\s+\d{1,2}:\d{2}(?::\d{2})?)?$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})(?:[\s\p{Z}]+\d{1,2}:\d{2}(?::\d{2})?)?$"
 # ISO dates: yyyy-MM-dd, optionally followed by THH:mm:ss, which is dropped.
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:T\d{2}:\d{2}:\d{2})?$"
 

@@ -9,6 +9,11 @@ from tenderscope.config import MONEY
 from tenderscope.functions.text import WHITESPACE_CHARS, remove_chars, strip_space
 
 
+# Number text: a signed decimal with a point; the lenient readers also take an exponent.
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def european_amount(c: Column | str) -> Column:
     """European money text to decimal(18,2): euro signs, dots and spaces go, the comma is the decimal mark.
 
@@ -16,13 +21,14 @@ def european_amount(c: Column | str) -> Column:
     thousands mark. Unreadable text such as 'n/d' is null.
     """
     stripped = remove_chars(c, "€." + WHITESPACE_CHARS)
-    return F.translate(stripped, ",", ".").try_cast(MONEY)
+    number = F.translate(stripped, ",", ".")
+    return F.when(number.rlike(DECIMAL), number.try_cast(MONEY))
 
 
 def plain_decimal(c: Column | str) -> Column:
     """Plain decimal text with a point ('1234.56'); a comma, 'NaN' or other bad text is null."""
     t = strip_space(c)
-    return F.when(~t.contains(","), t.try_cast(MONEY))
+    return F.when(t.rlike(DECIMAL), t.try_cast(MONEY))
 
 
 def whole_number(c: Column | str) -> Column:
@@ -33,11 +39,11 @@ def whole_number(c: Column | str) -> Column:
 
 def lenient_float(c: Column | str) -> Column:
     """Number text where a comma counts as the decimal point; null, blank, 'nan' or bad text is 0.0."""
-    value = F.translate(strip_space(c), ",", ".").try_cast("double")
-    return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
+    t = F.translate(strip_space(c), ",", ".")
+    return F.coalesce(F.when(t.rlike(NUMBER), t.try_cast("double")), F.lit(0.0))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Number text truncated toward zero ('3.9' is 3); a comma, null or bad text is 0."""
-    value = strip_space(c).try_cast("double")
-    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")).try_cast("int"), F.lit(0))
+    t = strip_space(c)
+    return F.coalesce(F.when(t.rlike(NUMBER), t.try_cast("double").try_cast("int")), F.lit(0))

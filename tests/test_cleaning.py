@@ -85,3 +85,16 @@ def test_rule_order_and_defaults(spark):
     got = [r.cpv for r in with_classification(df, "d", RULES).collect()]
     assert got == ["45000000", "90910000", "30000000", "50750000", "80000000", "99999999", "99999999",
                    "99999999", "45000000", "45000000"]
+
+
+def test_number_and_date_text_is_read_strictly(spark):
+    # Made-up cells: Java number suffixes, exponents, hexadecimal, and a no-break space before a time.
+    texts = ["12.5", "1e3", "12d", "3f", "0x1p3", "NaN", "-5,5", "+7", ".5", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    read = lambda column: [r[0] if r[0] is None else float(r[0]) for r in rows.select(column).collect()]
+    assert read(plain_decimal("t")) == [12.5, None, None, None, None, None, None, 7.0, 0.5, None, None]
+    assert read(european_amount("t")) == [125.0, None, None, None, None, None, -5.5, 7.0, 5.0, None, None]
+    assert read(lenient_float("t")) == [12.5, 1000.0, 0, 0, 0, 0, -5.5, 7.0, 0.5, 0, 0]
+    assert read(lenient_int("t")) == [12, 1000, 0, 0, 0, 0, 0, 7, 0, 0, 0]
+    day = spark.createDataFrame([("03/04/2024\u00a000:00:00",), ("3/4/24 9:30",)], "t string").select(day_first_date("t"))
+    assert {str(r[0]) for r in day.collect()} == {"2024-04-03"}

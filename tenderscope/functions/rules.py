@@ -1,7 +1,7 @@
 """Ordered rulebook classification compiled to one CASE WHEN chain.
 
-The rulebook is configuration: a small table of (rule_no, pattern, code, label). It is collected once
-(its size is checked), and each pattern becomes a literal `rlike`, so Spark compiles every regex once per
+The rulebook is configuration: a small table of (rule_no, pattern, code, label). It is collected once,
+and each pattern becomes a literal `rlike`, so Spark compiles every regex once per
 task and evaluates the chain inside generated code. The first matching rule wins.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderscope.config import MAX_CONFIG_ROWS, UNCLASSIFIED_CODE, UNCLASSIFIED_LABEL
+from tenderscope.config import UNCLASSIFIED_CODE, UNCLASSIFIED_LABEL
 from tenderscope.functions.text import col_of, strip_space
 
 
@@ -24,11 +24,9 @@ class Rule:
     label: str
 
 
-def load_rulebook(rules: DataFrame, max_rules: int = MAX_CONFIG_ROWS) -> list[Rule]:
-    """Collect the rulebook in evaluation order; refuses a table larger than `max_rules`."""
-    rows = rules.select("rule_no", "pattern", "code", "label").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rulebook has more than {max_rules} rules")
+def load_rulebook(rules: DataFrame) -> list[Rule]:
+    """The whole rulebook in evaluation order."""
+    rows = rules.select("rule_no", "pattern", "code", "label").collect()
     return sorted((Rule(int(r.rule_no), r.pattern, r.code, r.label) for r in rows), key=lambda r: r.rule_no)
 
 

@@ -8,6 +8,8 @@ the one staged table that `stage_contracts` builds (or reuses) under the session
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,24 @@ from tenderscope.plans import loaders
 from tenderscope.session import work_dir
 from tenderscope.sources import feed as feed_source
 from tenderscope.sources import register as register_source
-from tenderscope.sources.staging import staged_table
-from tenderscope.sources.tables import input_fingerprint, read_table
+from tenderscope.sources.staging import staged_table, state_folder, write_build
+from tenderscope.sources.tables import input_fingerprint, read_table, table_path
 
 CONTRACT_INPUTS = ("register_rows", "batches", "rules", "feed_pages")
 
 # Version of the on-disk layout of stream state and sinks; a new layout never resumes an old one.
-STREAM_LAYOUT = "layout-2"
+STREAM_LAYOUT = "layout-3"
+
+
+def _saved(spark, data_dir, name: str, inputs: tuple[str, ...], build, schema: str) -> DataFrame:
+    """A table written under the shared work folder, once for each state of its inputs."""
+    return staged_table(spark, work_dir(spark, name, input_fingerprint(spark, data_dir, inputs)), build, schema)
+
+
+def _state(spark, data_dir, name: str, inputs: tuple[str, ...]) -> str:
+    """Folder of an incremental load's state; it belongs to the data folder and lasts as files are added."""
+    place = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:20]
+    return state_folder(spark, work_dir(spark, name, STREAM_LAYOUT, place), [table_path(data_dir, n) for n in inputs])
 
 
 # ---- landed inputs -------------------------------------------------------------------------------
@@ -114,16 +127,26 @@ def classify_by_rules(spark, data_dir):
 
 # ---- loaders and the staged table -----------------------------------------------------------------
 
-def prepare_register(spark, data_dir):
+def _register_contracts(spark, data_dir) -> DataFrame:
     return loaders.prepare_register(register_raw(spark, data_dir), rulebook(spark, data_dir))
 
 
+def prepare_register(spark, data_dir):
+    """The cleaned register table, written and read back."""
+    return _saved(spark, data_dir, "register_contracts", ("register_rows", "batches", "rules"),
+                  lambda: _register_contracts(spark, data_dir), C.CONTRACT_SCHEMA)
+
+
 def prepare_feed(spark, data_dir):
-    return loaders.prepare_feed(feed_records(spark, data_dir))
+    """The cleaned feed table, written and read back; pages that failed are written next to it."""
+    _saved(spark, data_dir, "failed_pages", ("feed_pages",), lambda: failed_feed_pages(spark, data_dir),
+           "page_id bigint, fetched_at timestamp_ntz, success boolean, error string")
+    return _saved(spark, data_dir, "feed_contracts", ("feed_pages",),
+                  lambda: loaders.prepare_feed(feed_records(spark, data_dir)), C.CONTRACT_SCHEMA)
 
 
 def build_contracts(spark, data_dir) -> DataFrame:
-    return prepare_register(spark, data_dir).unionByName(prepare_feed(spark, data_dir))
+    return _register_contracts(spark, data_dir).unionByName(loaders.prepare_feed(feed_records(spark, data_dir)))
 
 
 def stage_contracts(spark, data_dir, reuse: bool = True) -> DataFrame:
@@ -314,8 +337,11 @@ def load_audit(spark, data_dir):
 
 
 def quarantine_register_rows(spark, data_dir):
+    """Unreadable amounts and dates, written as the quarantine table."""
     from tenderscope.operators.quality import quarantine_register_rows as quarantine
-    return quarantine(register_raw(spark, data_dir))
+    return _saved(spark, data_dir, "register_quarantine", ("register_rows", "batches"),
+                  lambda: quarantine(register_raw(spark, data_dir)),
+                  "batch string, fila bigint, contract_id string, field string, raw string")
 
 
 def register_value_profile(spark, data_dir):
@@ -383,44 +409,43 @@ def read_exported_csv(spark, data_dir):
 # ---- incremental loads -----------------------------------------------------------------------------
 
 def merge_register_batch(spark, data_dir):
-    """Merge every landed batch in rank order into the register state, then publish source A."""
+    """Merge the landed batches that the register state lacks, then publish source A."""
     from tenderscope.plans import incremental
-    base = work_dir(spark, "register_state", input_fingerprint(spark, data_dir, ("register_rows", "batches")))
-    raw = register_raw(spark, data_dir)
-    order = read_table(spark, data_dir, "batches").select("batch", "batch_rank").limit(C.MAX_CONFIG_ROWS + 1)
-    batches = sorted(order.collect(), key=lambda r: (r.batch_rank, r.batch))
-    if len(batches) > C.MAX_CONFIG_ROWS:
-        raise ValueError("too many batches")
-    for b in batches:
-        incremental.merge_register_batch(spark, base, raw.where(F.col("batch") == b.batch))
+    base = _state(spark, data_dir, "register_state", ("register_rows",))
+    incremental.merge_register_batch(spark, base, register_raw(spark, data_dir))
     return incremental.published_register(spark, base, rulebook(spark, data_dir))
 
 
 def append_feed_pages(spark, data_dir):
     """Apply the landed pages to the staged feed (already applied pages are skipped); returns the table."""
     from tenderscope.plans import incremental
-    base = work_dir(spark, "feed_appends", input_fingerprint(spark, data_dir, ("feed_pages",)))
+    base = _state(spark, data_dir, "feed_appends", ("feed_pages",))
     incremental.append_feed_pages(spark, base, read_table(spark, data_dir, "feed_pages"))
     return incremental.feed_table(spark, base, C.CONTRACT_SCHEMA)
 
 
 # ---- streams ---------------------------------------------------------------------------------------
 
+def _as_glob(path: str) -> str:
+    """A pattern that matches just `path`; a stream needs one to read a single file."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _register_stream(spark, data_dir, name):
-    from tenderscope.sources.tables import table_path
     from tenderscope.streaming.register import RegisterStream
-    fp = input_fingerprint(spark, data_dir, ("register_rows", "batches", "rules"))
     rows_path = table_path(data_dir, "register_rows")
     schema = spark.read.parquet(rows_path).schema
-    return RegisterStream(spark, rows_path + "*", schema, read_table(spark, data_dir, "batches"),
-                          work_dir(spark, "streams", STREAM_LAYOUT, name, fp), rulebook(spark, data_dir))
+    return RegisterStream(spark, _as_glob(rows_path), schema, read_table(spark, data_dir, "batches"),
+                          _state(spark, data_dir, name, ("register_rows",)), rulebook(spark, data_dir))
 
 
 def stream_register_load(spark, data_dir):
     """Register rows read as a stream; the kept row per contract id lives in streaming state."""
     stream = _register_stream(spark, data_dir, "register_load")
     stream.run()
-    return stream.contracts()
+    # The cleaned contracts are written, so readers need not clean the kept rows again.
+    path = write_build(stream.contracts(), f"{stream.base}/contracts")
+    return spark.read.schema(C.CONTRACT_SCHEMA).parquet(path)
 
 
 def stream_split_alerts(spark, data_dir):
@@ -448,12 +473,10 @@ def stream_hhi_by_buyer(spark, data_dir):
 
 def stream_feed_pages(spark, data_dir):
     """API pages read as a stream into source-B contracts, each page once."""
-    from tenderscope.sources.tables import table_path
     from tenderscope.streaming.feed import FeedStream
-    fp = input_fingerprint(spark, data_dir, ("feed_pages",))
     pages_path = table_path(data_dir, "feed_pages")
-    stream = FeedStream(spark, pages_path + "*", spark.read.parquet(pages_path).schema,
-                        work_dir(spark, "streams", STREAM_LAYOUT, "feed_pages", fp))
+    stream = FeedStream(spark, _as_glob(pages_path), spark.read.parquet(pages_path).schema,
+                        _state(spark, data_dir, "feed_stream", ("feed_pages",)))
     stream.run()
     return stream.contracts()
 

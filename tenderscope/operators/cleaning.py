@@ -118,7 +118,6 @@ def clean_register(raw: DataFrame) -> DataFrame:
         gross.alias("gross"),
         net_amount(gross, contract_type).alias("net"),
         award.alias("award_date"),
-        day_first_date("registered_text").alias("registered_date"),
         F.year(award).alias("year"),
     )
 

@@ -96,7 +96,7 @@ def sector_labels(contracts: DataFrame, source: str = C.SOURCE_REGISTER) -> Data
 def label_sectors(sector_hhi: DataFrame, contracts: DataFrame, source: str = C.SOURCE_REGISTER) -> DataFrame:
     """Source-A sector HHI rows with their first-seen label. Labels are one row per division."""
     mine = sector_hhi.where(F.col("source") == source).drop("source")
-    labelled = mine.join(F.broadcast(sector_labels(contracts, source)), "sector", "left")
+    labelled = mine.join(sector_labels(contracts, source), "sector", "left")
     return labelled.select("sector", "label", "hhi", "n_contracts", "total", "n_suppliers")
 
 

@@ -115,7 +115,7 @@ def rank_alerts(alerts: DataFrame, contracts: DataFrame, k: int = 30,
                               F.asc("window_start")], k)
     members = alert_candidates(contracts).select(*ALERT_KEY, F.col("award_date").alias("_day"), "contract_id")
     window_days = ranked.withColumn("_day", F.explode(F.sequence("window_start", F.date_add("window_start", days))))
-    joined = F.broadcast(window_days).join(members, [*ALERT_KEY, "_day"]).groupBy(*ranked.columns).agg(
+    joined = window_days.join(members, [*ALERT_KEY, "_day"]).groupBy(*ranked.columns).agg(
         F.max("_day").alias("window_end"), F.sort_array(F.collect_list(F.struct("contract_id"))).alias("_ids"))
     euros = lambda c: F.bround(c, 0).cast(C.WHOLE_EUROS)
     return joined.select("source", F.col("rank").cast("int").alias("rank"), "supplier_id", "supplier_name",

@@ -152,9 +152,8 @@ def watchlist_ids(watchlist: DataFrame) -> DataFrame:
 
 
 def watchlist_contracts(contracts: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Staged contracts of watchlisted suppliers; the list is a small, size-checked broadcast side."""
-    from tenderscope.sources.tables import broadcast_if_small
-    ids = broadcast_if_small(watchlist_ids(watchlist))
+    """Staged contracts of watchlisted suppliers."""
+    ids = watchlist_ids(watchlist)
     keyed = contracts.withColumn("_sid", clean_text("supplier_id"))
     hits = keyed.join(ids.withColumnRenamed("supplier_id", "_sid"), "_sid", "left_semi")
     return hits.drop("_sid").withColumn("supplier_id", clean_text("supplier_id"))

@@ -20,6 +20,11 @@ from tenderscope.functions.text import clean_text
 from tenderscope.operators.cleaning import clean_feed, clean_register, dedupe_first, filter_eligible, filter_period
 
 
+# Sheet cells that contracts are made of; the scan reads no others.
+CONTRACT_CELLS = ("batch", "batch_rank", "fila", "contract_id", "buyer", "description", "contract_type",
+                  "supplier_id", "supplier_name", "tender_text", "gross_text", "award_text")
+
+
 def canonical(df: DataFrame) -> DataFrame:
     return df.select(*C.CONTRACT_COLUMNS)
 
@@ -35,8 +40,8 @@ def prepare_register(register_raw: DataFrame, rulebook: list[Rule],
 
 
 def keyed_register(register_raw: DataFrame) -> DataFrame:
-    """Sheet rows with the deduplication key (trimmed register number, blank as null) in place."""
-    return register_raw.withColumn("contract_id", clean_text("contract_id"))
+    """The needed cells of sheet rows, with the deduplication key (trimmed register number, blank as null)."""
+    return register_raw.select(*CONTRACT_CELLS).withColumn("contract_id", clean_text("contract_id"))
 
 
 def register_from_kept(kept: DataFrame, rulebook: list[Rule],

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscope.sources.tables import broadcast_if_small
 
 # Landed sheet cells of the register and the shared names they are read under, in sheet order.
 REGISTER_CELLS = (
@@ -34,10 +33,10 @@ REGISTER_CELLS = (
 def read_register_batches(register_rows: DataFrame, batches: DataFrame) -> DataFrame:
     """Sheet rows of every batch below its title rows, with batch rank, cells untouched.
 
-    The unnamed leading column is dropped. The batches table is one row per landed workbook, so it is
-    broadcast after a size check and the scan of the rows is never shuffled here.
+    The unnamed leading column is dropped. The batches table is one row per landed workbook, which the
+    planner broadcasts, so the rows are not shuffled here.
     """
-    b = broadcast_if_small(batches.select("batch", "batch_rank", "skip_rows"))
+    b = batches.select("batch", "batch_rank", "skip_rows")
     rows = register_rows.join(b, register_rows["lote"] == b["batch"])
     return rows.where(F.col("fila") > F.col("skip_rows")).select(
         "batch", "batch_rank", "fila", *[F.col(raw).alias(name) for raw, name in REGISTER_CELLS]

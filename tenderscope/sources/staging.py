@@ -61,3 +61,29 @@ def staged_table(spark: SparkSession, base: str, build: Callable[[], DataFrame],
     columns = spark.createDataFrame([], schema).columns
     table = spark.read.schema(schema).parquet(data_path)
     return table.select(*columns)
+
+
+TAKEN_SCHEMA = "path string, length bigint, modificationTime timestamp, generation int"
+
+
+def state_folder(spark: SparkSession, base: str, inputs: list[str]) -> str:
+    """Folder for the state of an incremental load of `inputs`: the same one as long as files are only added.
+
+    The files taken in are listed under `base`. If one of them was rewritten since, what the state holds of it
+    is no longer true and a file stream would not read it again, so the load starts anew in the next folder.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(inputs)
+               .select("path", "length", "modificationTime"))
+    files = posixpath.join(base, "files")
+    try:
+        known = spark.read.schema(TAKEN_SCHEMA).option("recursiveFileLookup", "true").parquet(files)
+        generation = known.agg(F.max("generation")).first()[0] or 0
+    except AnalysisException:
+        known, generation = spark.createDataFrame([], TAKEN_SCHEMA), 0
+    taken = known.where(F.col("generation") == generation)
+    now = listing.select("path", F.col("length").alias("l"), F.col("modificationTime").alias("m"))
+    if not taken.join(now, "path").where("length <> l or modificationTime <> m").isEmpty():
+        generation, taken = generation + 1, taken.limit(0)
+    added = listing.join(taken.select("path"), "path", "left_anti").withColumn("generation", F.lit(generation))
+    added.write.parquet(posixpath.join(files, uuid.uuid4().hex))
+    return posixpath.join(base, f"state-{generation}")

@@ -1,4 +1,4 @@
-"""Reading the landed tables of a data folder, and size-checked broadcast of configuration tables."""
+"""Reading the landed tables of a data folder."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderscope.config import MAX_CONFIG_ROWS
-
 
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
@@ -19,14 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Mark a configuration table for broadcast only after checking it holds at most `max_rows` rows;
-    a larger one is left to the planner, which then shuffles both sides."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
     """Digest of the input files (path, size, modification time), so staged results are reused only
     for unchanged inputs. Only file metadata is read, and the digest is an order-free aggregate of two

@@ -97,18 +97,55 @@ def test_register_merge_appends_in_rank_order_and_rewrites_on_backfill(spark):
     assert not diff(incremental.published_register(spark, backfill, rules).collect(), expected)
 
 
-def test_register_merge_folds_segments_past_the_limit(spark, monkeypatch):
+def test_folding_joins_small_segments_only(spark):
     d = data_dir("odd")
     raw = jobs.register_raw(spark, d)
-    monkeypatch.setattr(incremental, "MAX_STATE_SEGMENTS", 2)
     base = fresh("run-merge-")
     for name in ("lote_1", "lote_2", "lote_3"):
         incremental.merge_register_batch(spark, base, raw.where(F.col("batch") == name))
-    assert len(incremental._state_manifest(spark, base).segments) == 1
+    sizes = sorted(spark.read.parquet(p).count() for p in incremental._state_manifest(spark, base).segments)
+    assert incremental.fold_small_segments(spark, base, small_rows=sizes[-1]) == 2
+    assert incremental.fold_small_segments(spark, base) == 1
     got = incremental.published_register(spark, base, jobs.rulebook(spark, d)).collect()
     assert not diff(got, jobs.prepare_register(spark, d).collect())
 
 
+def test_an_empty_first_batch_is_merged(spark):
+    d = data_dir("odd")
+    raw = jobs.register_raw(spark, d)
+    base = fresh("run-merge-")
+    incremental.merge_register_batch(spark, base, raw.limit(0))
+    incremental.merge_register_batch(spark, base, raw)
+    got = incremental.published_register(spark, base, jobs.rulebook(spark, d)).collect()
+    assert not diff(got, jobs.prepare_register(spark, d).collect())
+
+
+def test_jobs_take_in_only_what_landed_since(spark):
+    """The jobs run over a folder, another file lands in each table, and they run again."""
+    d, folder = data_dir("odd"), fresh("run-landed-")
+    rows, pages = read_table(spark, d, "register_rows"), read_table(spark, d, "feed_pages")
+    for name in ("batches", "rules"):
+        read_table(spark, d, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    middle = sorted(r.page_id for r in pages.select("page_id").collect())[1]
+    states = []
+    for early in (True, False):
+        (rows.where((F.col("lote") == "lote_1") == early).coalesce(1)
+         .write.mode("append").parquet(os.path.join(folder, "register_rows.parquet")))
+        (pages.where((F.col("page_id") <= middle) == early).coalesce(1)
+         .write.mode("append").parquet(os.path.join(folder, "feed_pages.parquet")))
+        register = {jobs.merge_register_batch, jobs.stream_register_load}
+        got = {job: job(spark, folder).collect() for job in register | {jobs.append_feed_pages, jobs.stream_feed_pages}}
+        for job, result in got.items():
+            full = jobs.prepare_register if job in register else jobs.prepare_feed
+            assert not diff(result, full(spark, folder).collect())
+        states.append((jobs._state(spark, folder, "register_state", ("register_rows",)),
+                       jobs._state(spark, folder, "feed_appends", ("feed_pages",))))
+    assert states[0] == states[1]
+    assert len(incremental._state_manifest(spark, states[0][0]).segments) == 2
+    second = max(incremental._appends(spark, states[0][1]), key=lambda r: r.applied_at)
+    assert spark.read.parquet(second.pages_path).where(F.col("page_id") <= middle).count() == 0
+
+
 def test_feed_append_skips_applied_pages(spark):
     d = data_dir("odd")
     pages = read_table(spark, d, "feed_pages")

@@ -58,14 +58,14 @@ def test_partitioning_changes_no_result(spark):
 
 def test_sequence_within_splits_a_hot_day_and_equals_row_number(spark):
     # Made-up rows: supplier "hot" has 600 rows on one day (ties in scrambled order), two quieter days
-    # and a second supplier; the hot day is over the 100-row limit, the others are not.
+    # and a second supplier; pieces of 50 rows cut the hot day into many.
     hot = spark.range(600).select(F.lit("hot").alias("g"), F.lit("2024-01-02").cast("date").alias("d"),
                                   ((F.col("id") * 7919) % 600 * 1000 + 3).alias("t"))
     quiet = spark.range(90).select(F.when(F.col("id") % 3 == 0, "hot").otherwise("calm").alias("g"),
                                    F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 4).cast("int")).alias("d"),
                                    (F.col("id") * 1000 + 1).alias("t"))
     rows = hot.unionByName(quiet)
-    got = sequence_within(rows, ["g"], "d", "t", hot_rows=100, pieces=4)
+    got = sequence_within(rows, ["g"], "d", "t", piece_width=50_000)
     expected = rows.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("d", "t")).cast("int"))
     assert sorted(got.select("g", "d", "t", "seq").collect()) == sorted(expected.collect())
     assert sorted(sequence_within(rows, ["g"], "d", "t").collect()) == sorted(expected.collect())

@@ -26,6 +26,11 @@ def day_first_date(c: Column | str) -> Column:
     )
 
 
+def day_first_full_year(c: Column | str) -> Column:
+    """Parse a day-first date with a four-digit year; any other form is null."""
+    return F.when(strip_space(c).rlike(r"^\d{1,2}/\d{1,2}/\d{4}(?!\d)"), day_first_date(c))
+
+
 def iso_date(c: Column | str) -> Column:
     """Parse an ISO date with an optional time part; any other form is null."""
     t = strip_space(c)

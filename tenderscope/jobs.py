@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderscope import config as C
 from tenderscope.functions.rules import load_rulebook, with_classification
-from tenderscope.operators import cleaning, concentration, splitting, suppliers
+from tenderscope.operators import cleaning, concentration, reviews, splitting, suppliers
 from tenderscope.plans import loaders
 from tenderscope.session import work_dir
 from tenderscope.sources import feed as feed_source
@@ -329,6 +329,41 @@ def cross_source_suppliers(spark, data_dir):
     return suppliers.cross_source_suppliers(contracts(spark, data_dir))
 
 
+# ---- reviews -------------------------------------------------------------------------------------------
+
+def registration_delays(spark, data_dir):
+    return reviews.registration_delays(register_raw(spark, data_dir))
+
+
+def contract_versions(spark, data_dir):
+    return reviews.contract_versions(register_raw(spark, data_dir))
+
+
+def recover_feed_awards(spark, data_dir):
+    return loaders.recover_feed_awards(feed_records(spark, data_dir))
+
+
+def recurring_needs(spark, data_dir):
+    return reviews.recurring_needs(contracts(spark, data_dir))
+
+
+def buyer_scorecard(spark, data_dir):
+    """The full ranked list of concentrated buyers, written as a report section."""
+    return _saved(spark, data_dir, "buyer_scorecard", CONTRACT_INPUTS, lambda: reviews.buyer_scorecard(contracts(spark, data_dir)),
+                  "source string, buyer string, rank int, hhi double, n_contracts bigint, total decimal(18,0), n_suppliers bigint, "
+                  "n_breaches bigint, n_alert_contracts bigint, alert_net decimal(18,2), alert_share double")
+
+
+def watchlist_dossier(spark, data_dir):
+    """The case files of suppliers under review, written as a report section."""
+    def build():
+        return reviews.watchlist_dossier(contracts(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+    return _saved(spark, data_dir, "watchlist_dossier", (*CONTRACT_INPUTS, "watchlist"), build,
+                  "supplier_id string, source string, notes array<string>, names array<string>, n_contracts bigint, "
+                  "total decimal(18,2), max_net decimal(18,2), first_award date, last_award date, growth_pct double, "
+                  "n_breaches bigint, n_alerts bigint, max_excess decimal(18,2)")
+
+
 # ---- data quality ----------------------------------------------------------------------------------
 
 def load_audit(spark, data_dir):

@@ -3,6 +3,8 @@ plus the one shuffle of the register load: keeping the earliest row per contract
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,10 +180,10 @@ def assign_threshold(contracts: DataFrame) -> DataFrame:
     )
 
 
-def clean_feed(records: DataFrame) -> DataFrame:
+def clean_feed(records: DataFrame, read_date: Callable[[str], F.Column] = iso_date) -> DataFrame:
     """Typed feed records of source B; no VAT is derived, both amounts are read as landed."""
     cpv = clean_text("codi_cpv")
-    award = iso_date("data_adjudicacio_contracte")
+    award = read_date("data_adjudicacio_contracte")
     return records.select(
         F.lit(C.SOURCE_FEED).alias("source"),
         clean_text("codi_expedient").alias("contract_id"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderscope import config as C
 from tenderscope.functions.codes import division
+from tenderscope.functions.dates import day_first_full_year
 from tenderscope.functions.rules import Rule, with_classification
 from tenderscope.functions.text import clean_text
 from tenderscope.operators.cleaning import clean_feed, clean_register, dedupe_first, filter_eligible, filter_period
@@ -56,3 +57,8 @@ def register_from_kept(kept: DataFrame, rulebook: list[Rule],
 def prepare_feed(feed_records: DataFrame, start: str = C.FEED_START, end: str = C.FEED_END) -> DataFrame:
     """Canonical minor-contract rows of source B; repeated records are kept."""
     return canonical(filter_eligible(clean_feed(feed_records), start, end))
+
+
+def recover_feed_awards(feed_records: DataFrame, start: str = C.FEED_START, end: str = C.FEED_END) -> DataFrame:
+    """The eligible awards that `prepare_feed` loses because their date is written day first; none is in both."""
+    return canonical(filter_eligible(clean_feed(feed_records, day_first_full_year), start, end))

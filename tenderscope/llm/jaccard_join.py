@@ -29,8 +29,9 @@ from tenderscope.sources.tables import read_table
 SIMILAR_PERCENT = 75
 
 #: Sketch words joined for a set. A sketch with more words takes part with this many, a shorter one is drawn
-#: anew with other hashes until there are as many: two sets at the threshold agree in about a third of them,
-#: so the chance that they agree in none is below 1e-11.
+#: anew with other hashes until there are as many. Two sets at exactly the threshold agree in about a third of
+#: them, so the chance that they agree in none is below 1e-11; if half of their shingles are common and left out,
+#: and they differ only in the other half, it is below 1e-6. It falls steeply as sets grow more similar.
 JOINED_WORDS = 64
 
 #: A shingle counts as common from this many sets on. At most `MAX_COMMON` are left out of sketches, the most

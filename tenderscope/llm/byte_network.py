@@ -106,8 +106,10 @@ class ByteNetwork:
         return grads
 
     def fit(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, epochs: int,
-            batch: int = 64, rate: float = 0.004, weight: np.ndarray | None = None, seed: int = 1) -> None:
-        """Adam steps over shuffled batches of segments, with a rate that falls to zero."""
+            batch: int = 64, rate: float = 0.004, weight: np.ndarray | None = None, least_share: float = 1.0,
+            seed: int = 1) -> None:
+        """Adam steps over shuffled batches of segments, with a rate that falls to zero. Each time a segment comes
+        up, another stretch of it is shown, of `least_share` of its length or more."""
         random, n = np.random.default_rng(seed), len(labels)
         weight = np.ones(n, np.float32) if weight is None else weight
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -117,7 +119,10 @@ class ByteNetwork:
             order = random.permutation(n)
             for some in np.split(order, range(batch, n, batch)):
                 step += 1
-                grads = self._gradients(*layout(data, starts[some], ends[some], self.align), labels[some], weight[some])
+                length = ends[some] - starts[some]
+                shown = np.maximum(np.ceil(length * random.uniform(least_share, 1, len(some))).astype(np.int64), np.minimum(length, 64))
+                begin = starts[some] + np.floor((length - shown) * random.uniform(0, 1, len(some))).astype(np.int64)
+                grads = self._gradients(*layout(data, begin, begin + shown, self.align), labels[some], weight[some])
                 now = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 for k, g in grads.items():
                     first[k] = 0.9 * first[k] + 0.1 * g

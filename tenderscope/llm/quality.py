@@ -39,7 +39,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     share = np.bincount(good, minlength=2) / len(good)
     network = ByteNetwork(2, widths=(16, 32), n_filters=32, n_hidden=32)
     epochs = max(6, -(-MIN_STEPS * BATCH // len(good)))
-    network.fit(*utf8_bytes(table["text"].chunk(0)), good, epochs, BATCH, weight=(0.5 / np.maximum(share, 0.01))[good].astype(np.float32))
+    weight = (0.5 / np.maximum(share, 0.01))[good].astype(np.float32)
+    network.fit(*utf8_bytes(table["text"].chunk(0)), good, epochs, BATCH, weight=weight, least_share=0.3)
     return network
 
 

@@ -181,21 +181,15 @@ def strip_prefixes(spark, data_dir):
 # ---- totals ----------------------------------------------------------------------------------------
 
 def source_totals(spark, data_dir):
-    c = contracts(spark, data_dir)
-    return c.groupBy("source").agg(F.count(F.lit(1)).alias("n_contracts"),
-                                   F.coalesce(F.sum("gross"), F.lit(0)).cast(C.MONEY).alias("total"))
+    return concentration.source_totals(contracts(spark, data_dir))
 
 
 def counts_by_year(spark, data_dir):
-    return contracts(spark, data_dir).groupBy("source", "year").agg(F.count(F.lit(1)).alias("n_contracts"))
+    return concentration.counts_by_year(contracts(spark, data_dir))
 
 
 def classification_coverage(spark, data_dir):
-    a = contracts(spark, data_dir).where(F.col("source") == C.SOURCE_REGISTER)
-    g = a.agg(F.count_if(F.col("cpv") != C.UNCLASSIFIED_CODE).alias("n_classified"),
-              F.count(F.lit(1)).alias("n_total"))
-    pct = F.when(F.col("n_total") > 0, F.round(F.col("n_classified") * 100.0 / F.col("n_total"), 1))
-    return g.select("n_classified", "n_total", pct.alias("pct"))
+    return concentration.classification_coverage(contracts(spark, data_dir))
 
 
 # ---- concentration ---------------------------------------------------------------------------------
@@ -409,17 +403,26 @@ def headline_stats(spark, data_dir):
     return headline(c, concentration.hhi_by_buyer(c), splitting.split_alerts(c))
 
 
-def run_analysis(spark, data_dir):
+def run_analysis(spark, data_dir, reuse: bool = False):
     """Every indicator table written as Parquet; returns the manifest (name, path, format, n_rows)."""
+    from tenderscope.plans.analysis import MANIFEST_SCHEMA
     from tenderscope.plans.analysis import run_analysis as run
-    return run(spark, contracts(spark, data_dir), work_dir(spark, "analysis"))
+    inputs = (*CONTRACT_INPUTS, "watchlist")
+    base = work_dir(spark, "analysis_runs", input_fingerprint(spark, data_dir, inputs))
+    build = lambda: run(spark, contracts(spark, data_dir), read_table(spark, data_dir, "watchlist"), work_dir(spark, "analysis"))
+    return staged_table(spark, base, build, MANIFEST_SCHEMA, reuse=reuse)
+
+
+def _analysis(spark, data_dir) -> dict[str, DataFrame]:
+    """The tables of the last run over these inputs; runs the analysis if there is none."""
+    from tenderscope.plans.analysis import saved_tables
+    return saved_tables(spark, run_analysis(spark, data_dir, reuse=True))
 
 
 def export_report_sections(spark, data_dir):
     """Each report section as its own JSON dataset; returns the manifest."""
     from tenderscope.plans.analysis import export_report_sections as export
-    return export(spark, contracts(spark, data_dir), read_table(spark, data_dir, "watchlist"),
-                  work_dir(spark, "report"))
+    return export(spark, _analysis(spark, data_dir), work_dir(spark, "report"))
 
 
 def publish_report(spark, data_dir):
@@ -429,16 +432,15 @@ def publish_report(spark, data_dir):
 
 def export_tables_csv(spark, data_dir):
     """Cleaned contracts and every indicator table as headed UTF-8 CSV; returns the manifest."""
-    from tenderscope.plans.analysis import export_tables_csv as export
-    return export(spark, contracts(spark, data_dir), work_dir(spark, "csv"))
+    from tenderscope.plans.analysis import export_csv
+    return export_csv(spark, {"contracts": contracts(spark, data_dir), **_analysis(spark, data_dir)}, work_dir(spark, "csv"))
 
 
 def read_exported_csv(spark, data_dir):
-    """The contracts CSV export read back with its declared schema (equal to the staged contracts)."""
-    from tenderscope.plans.analysis import read_csv
-    manifest = export_tables_csv(spark, data_dir)
-    path = manifest.where(F.col("name") == "contracts").select("path").first()["path"]
-    return read_csv(spark, path, C.CONTRACT_SCHEMA)
+    """The contracts exported as CSV and read back with their declared schema (equal to the staged contracts)."""
+    from tenderscope.plans.analysis import export_csv, read_csv
+    manifest = export_csv(spark, {"contracts": contracts(spark, data_dir)}, work_dir(spark, "csv"))
+    return read_csv(spark, manifest.first()["path"], C.CONTRACT_SCHEMA)
 
 
 # ---- incremental loads -----------------------------------------------------------------------------

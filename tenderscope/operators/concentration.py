@@ -149,3 +149,23 @@ def top_suppliers_by_buyer(contracts: DataFrame, buyer_hhi: DataFrame, k: int =
     ranked = top_k_per_group(joined.withColumn("share", share), ["source", "buyer"],
                              [F.desc("total"), F.asc("supplier_id")], k)
     return ranked.select("source", "buyer", "rank", "supplier_id", "total", "share")
+
+
+def source_totals(contracts: DataFrame) -> DataFrame:
+    """Contracts and gross per source."""
+    return contracts.groupBy("source").agg(F.count(F.lit(1)).alias("n_contracts"),
+                                   F.coalesce(F.sum("gross"), F.lit(0)).cast(C.MONEY).alias("total"))
+
+
+def counts_by_year(contracts: DataFrame) -> DataFrame:
+    """Contracts per source and award year."""
+    return contracts.groupBy("source", "year").agg(F.count(F.lit(1)).alias("n_contracts"))
+
+
+def classification_coverage(contracts: DataFrame) -> DataFrame:
+    """Share of the register's contracts that a rule classified."""
+    a = contracts.where(F.col("source") == C.SOURCE_REGISTER)
+    g = a.agg(F.count_if(F.col("cpv") != C.UNCLASSIFIED_CODE).alias("n_classified"),
+              F.count(F.lit(1)).alias("n_total"))
+    pct = F.when(F.col("n_total") > 0, F.round(F.col("n_classified") * 100.0 / F.col("n_total"), 1))
+    return g.select("n_classified", "n_total", pct.alias("pct"))

@@ -58,56 +58,64 @@ def headline_stats(contracts: DataFrame, buyer_hhi: DataFrame, alerts: DataFrame
                       "n_alerts", "n_alert_suppliers", coverage.alias("coverage_pct"), "contracts_by_year")
 
 
-def indicator_tables(contracts: DataFrame) -> dict[str, DataFrame]:
-    """Every indicator table of one run, as lazy plans over the staged contracts."""
-    buyer_hhi = concentration.hhi_by_buyer(contracts)
-    sector_hhi = concentration.hhi_by_sector(contracts)
+def base_tables(contracts: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
+    """The tables that others are made from; a run writes them first."""
+    return {
+        "hhi_by_buyer": concentration.hhi_by_buyer(contracts),
+        "hhi_by_sector": concentration.hhi_by_sector(contracts),
+        "alert_windows": splitting.split_alerts(contracts, with_end=True),
+        "supplier_year_stats": suppliers.supplier_year_stats(contracts),
+        "watchlist_contracts": suppliers.watchlist_contracts(contracts, watchlist),
+    }
+
+
+def derived_tables(contracts: DataFrame, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every other indicator table, from the staged contracts and the saved base tables."""
+    buyer_hhi, sector_hhi, watched = base["hhi_by_buyer"], base["hhi_by_sector"], base["watchlist_contracts"]
+    alerts = base["alert_windows"].drop("window_end")
     comparison = concentration.compare_sectors(sector_hhi, contracts)
-    alerts = splitting.split_alerts(contracts)
-    evidence = splitting.alert_evidence(contracts, alerts)
-    year_stats = suppliers.supplier_year_stats(contracts)
     return {
-        "hhi_by_buyer": buyer_hhi,
+        "source_totals": concentration.source_totals(contracts),
+        "counts_by_year": concentration.counts_by_year(contracts),
+        "classification_coverage": concentration.classification_coverage(contracts),
         "hhi_by_buyer_year": concentration.hhi_by_buyer_year(contracts),
-        "hhi_by_sector": sector_hhi,
         "hhi_bands": concentration.hhi_bands(buyer_hhi),
         "concentration_summary": concentration.concentration_summary(buyer_hhi),
+        "label_sectors": concentration.label_sectors(sector_hhi, contracts),
         "compare_sectors": comparison,
         "rank_buyers": concentration.rank_buyers(buyer_hhi),
         "rank_sectors": concentration.rank_sectors(comparison),
         "top_suppliers_by_buyer": concentration.top_suppliers_by_buyer(contracts, buyer_hhi),
         "split_alerts": alerts,
-        "alert_evidence": evidence,
+        "alert_members": splitting.alert_members(contracts, alerts),
         "alert_summary": splitting.alert_summary(alerts),
+        "alert_episodes": splitting.alert_episodes(contracts, base["alert_windows"]),
         "rank_alerts": splitting.rank_alerts(alerts, contracts),
         "threshold_breaches": splitting.threshold_breaches(contracts),
-        "supplier_year_stats": year_stats,
-        "price_escalation": suppliers.price_escalation(year_stats),
+        "price_escalation": suppliers.price_escalation(base["supplier_year_stats"]),
+        "first_last_growth": suppliers.first_last_growth(contracts),
         "supplier_profile": suppliers.supplier_profile(contracts),
         "supplier_buyer_rollup": suppliers.supplier_buyer_rollup(contracts),
-        "headline_stats": headline_stats(contracts, buyer_hhi, alerts),
-    }
-
-
-def report_sections(contracts: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
-    """The report: rankings, alerts with evidence, escalation, supplier tables and the headline."""
-    tables = indicator_tables(contracts)
-    watched = suppliers.watchlist_contracts(contracts, watchlist)
-    full_alerts = splitting.alerts_with_evidence(tables["split_alerts"], tables["alert_evidence"])
-    return {
-        "headline": tables["headline_stats"],
-        "buyer_ranking": tables["rank_buyers"],
-        "sector_ranking": tables["rank_sectors"],
-        "alert_ranking": tables["rank_alerts"],
-        "alerts": full_alerts,
-        "price_escalation": tables["price_escalation"],
-        "supplier_buyer_rollup": suppliers.supplier_buyer_rollup(watched),
+        "supplier_name_variants": suppliers.supplier_name_variants(contracts),
+        "cross_source_suppliers": suppliers.cross_source_suppliers(contracts),
         "supplier_timeline": suppliers.supplier_timeline(watched),
         "threshold_timeline": suppliers.threshold_timeline(watched),
         "type_timeline": suppliers.type_timeline(watched),
+        "watched_profile": suppliers.supplier_profile(watched),
+        "watched_rollup": suppliers.supplier_buyer_rollup(watched),
+        "headline_stats": headline_stats(contracts, buyer_hhi, alerts),
     }
 
 
+#: Sections of the report and the tables of the run that they publish.
+REPORT_SECTIONS = {
+    "headline": "headline_stats", "buyer_ranking": "rank_buyers", "buyers": "hhi_by_buyer", "sector_ranking": "rank_sectors",
+    "alert_ranking": "rank_alerts", "alerts": "split_alerts", "alert_members": "alert_members", "price_escalation": "price_escalation",
+    "supplier_totals": "watched_profile", "supplier_buyer_rollup": "watched_rollup", "supplier_timeline": "supplier_timeline",
+    "threshold_timeline": "threshold_timeline", "type_timeline": "type_timeline",
+}
+
+
 def _fresh(base: str) -> str:
     return posixpath.join(base, datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12])
 
@@ -135,9 +143,16 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], run: str, fm
     return literal_rows(spark, rows, MANIFEST_SCHEMA)
 
 
-def run_analysis(spark: SparkSession, contracts: DataFrame, base: str) -> DataFrame:
+def saved_tables(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFrame]:
+    """The tables of a run, read back."""
+    return {r.name: spark.read.parquet(r.path) for r in manifest.collect()}
+
+
+def run_analysis(spark: SparkSession, contracts: DataFrame, watchlist: DataFrame, base: str) -> DataFrame:
     """Write every indicator table as Parquet under a fresh folder and return the manifest with row counts."""
-    return write_tables(spark, indicator_tables(contracts), _fresh(base), "parquet")
+    run = _fresh(base)
+    first = write_tables(spark, base_tables(contracts, watchlist), run, "parquet")
+    return first.unionByName(write_tables(spark, derived_tables(contracts, saved_tables(spark, first)), run, "parquet"))
 
 
 def json_ready(df: DataFrame) -> DataFrame:
@@ -151,16 +166,17 @@ def json_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_report_sections(spark: SparkSession, contracts: DataFrame, watchlist: DataFrame, base: str) -> DataFrame:
-    """Write each report section as its own JSON dataset with nulls written out; returns the manifest."""
-    sections = {name: json_ready(df) for name, df in report_sections(contracts, watchlist).items()}
+def export_report_sections(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> DataFrame:
+    """Write each report section of a run as its own JSON dataset with nulls written out; returns the manifest."""
+    sections = {name: json_ready(tables[table]) for name, table in REPORT_SECTIONS.items()}
     return write_tables(spark, sections, _fresh(base), "json", {"ignoreNullFields": "false"})
 
 
-# CSV options that keep text exact: no whitespace trimming, quoted empty text distinct from null.
-CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+# CSV options that keep text exact: no whitespace trimming, and \\N for null, so that empty text stays empty. Files
+# with line breaks inside cells are read whole, so their rows are bounded.
+CSV_WRITE = {"header": "true", "nullValue": "\\N", "maxRecordsPerFile": "1000000", "escape": '"', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
-CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+CSV_READ = {"header": "true", "nullValue": "\\N", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "mode": "FAILFAST"}
 
 
@@ -173,9 +189,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_tables_csv(spark: SparkSession, contracts: DataFrame, base: str) -> DataFrame:
-    """Write the cleaned contracts and every indicator table as headed UTF-8 CSV; returns the manifest."""
-    tables = {"contracts": contracts, **indicator_tables(contracts)}
+def export_csv(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> DataFrame:
+    """Write tables as headed UTF-8 CSV; returns the manifest."""
     return write_tables(spark, {n: csv_ready(df) for n, df in tables.items()}, _fresh(base), "csv", CSV_WRITE)
 
 

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from support import data_dir
+from support import data_dir, diff
 from tenderscope import jobs
 from tenderscope.functions.text import clean_text
 
@@ -71,3 +71,25 @@ def test_report_sections_write_nulls(spark):
     assert len(lines) == 1
     record = json.loads(lines[0].value)
     assert "median_hhi_b" in record and "contracts_by_year" in record
+
+
+def test_run_writes_every_table_like_the_single_jobs(spark):
+    d = data_dir("odd")
+    manifest = {r.name: r for r in jobs.run_analysis(spark, d).collect()}
+    single = ("hhi_by_buyer", "split_alerts", "alert_episodes", "label_sectors", "source_totals", "supplier_timeline",
+              "cross_source_suppliers", "first_last_growth", "price_escalation", "compare_sectors", "alert_members")
+    for name in single:
+        expected = getattr(jobs, name)(spark, d)
+        saved = spark.read.parquet(manifest[name].path)
+        assert saved.columns == expected.columns
+        assert manifest[name].n_rows == expected.count()
+        assert not diff(saved.collect(), expected.collect()), name
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark):
+    from tenderscope.plans.analysis import export_csv, read_csv
+    # Made-up cells that CSV readers like to change.
+    cells = [("",), (None,), (" a ",), ('"',), ("x\ny",), ("007",), (",",)]
+    path = export_csv(spark, {"cells": spark.createDataFrame([(i, *c) for i, c in enumerate(cells)], "i int, t string")},
+                      jobs.work_dir(spark, "csv_test")).first()["path"]
+    assert [(r.t,) for r in read_csv(spark, path, "i int, t string").orderBy("i").collect()] == cells

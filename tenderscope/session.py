@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "tenderscope",
-                  shuffle_partitions: int | None = 8, checkpoint_dir: str | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with adaptive execution on.
 
-    On a cluster pass `master=None` and `shuffle_partitions=None`, so spark-submit's settings apply:
+    On a cluster pass `master=None`, so spark-submit's settings apply:
     there `spark.sql.shuffle.partitions` should be set high (about the largest shuffle divided by
     128 MB, e.g. several thousand for a full register) and adaptive execution coalesces each shuffle
     down to partitions of the advisory size, splits skewed join partitions, and never lets a hot key

@@ -11,7 +11,7 @@ from tenderscope import jobs
 CHECKED = ["hhi_by_buyer", "hhi_by_sector", "compare_sectors", "rank_buyers", "top_suppliers_by_buyer",
            "split_alerts", "alert_evidence", "rank_alerts", "alert_episodes", "price_escalation",
            "supplier_profile", "supplier_buyer_rollup", "supplier_timeline", "cross_source_suppliers",
-           "headline_stats", "prepare_register", "prepare_feed", "load_audit"]
+           "headline_stats", "build_contracts", "load_audit"]
 
 # Windows that span a handful of rows (one per source or per division) may run in one task.
 SMALL_WINDOWS = {"compare_sectors", "rank_sectors", "concentration_summary"}
@@ -45,6 +45,12 @@ def test_source_filter_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(source" in plan
 
 
+def test_register_load_scans_only_needed_cells(spark):
+    plan = plan_of(jobs.build_contracts(spark, data_dir("sf0.001")))
+    assert "organo_contratacion" in plan
+    assert not any(cell in plan for cell in ("invitados", "plazo", "pyme", "organismo_promotor", "fecha_inscripcion"))
+
+
 def test_top_k_limits_before_shuffle(spark):
     plan = plan_of(jobs.rank_buyers(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan

@@ -446,10 +446,11 @@ def read_exported_csv(spark, data_dir):
 # ---- incremental loads -----------------------------------------------------------------------------
 
 def merge_register_batch(spark, data_dir):
-    """Merge the landed batches that the register state lacks, then publish source A."""
+    """Merge the landed rows that the register state lacks, then publish source A."""
     from tenderscope.plans import incremental
     base = _state(spark, data_dir, "register_state", ("register_rows",))
-    incremental.merge_register_batch(spark, base, register_raw(spark, data_dir))
+    incremental.merge_landed_rows(spark, base, read_table(spark, data_dir, "register_rows"),
+                                  read_table(spark, data_dir, "batches"))
     return incremental.published_register(spark, base, rulebook(spark, data_dir))
 
 

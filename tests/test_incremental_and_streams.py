@@ -146,6 +146,20 @@ def test_jobs_take_in_only_what_landed_since(spark):
     assert spark.read.parquet(second.pages_path).where(F.col("page_id") <= middle).count() == 0
 
 
+def test_a_batch_that_lands_in_two_files_is_merged_whole(spark):
+    """Every batch lands in two files, and the last one is listed only after its first file was seen."""
+    d, folder = data_dir("odd"), fresh("run-landed-")
+    rows, batches = read_table(spark, d, "register_rows"), read_table(spark, d, "batches")
+    read_table(spark, d, "rules").write.parquet(os.path.join(folder, "rules.parquet"))
+    for odd_rows, listed in ((1, F.col("batch") != "lote_3"), (0, F.col("batch") == "lote_3")):
+        rows.where(F.col("fila") % 2 == odd_rows).coalesce(1).write.mode("append").parquet(os.path.join(folder, "register_rows.parquet"))
+        batches.where(listed).write.mode("append").parquet(os.path.join(folder, "batches.parquet"))
+        for _ in range(2):
+            got = jobs.merge_register_batch(spark, folder).collect()
+            assert got and not diff(got, jobs.prepare_register(spark, folder).collect())
+    assert not diff(got, jobs.prepare_register(spark, d).collect())
+
+
 def test_feed_append_skips_applied_pages(spark):
     d = data_dir("odd")
     pages = read_table(spark, d, "feed_pages")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tenderscope.llm.arrow_text import utf8_bytes
 from tenderscope.llm.byte_network import ByteNetwork
 from tenderscope.llm.rows import packed, unpacked
-from tenderscope.llm.training_rows import collected, held_out, sampled
+from tenderscope.llm.training_rows import collected, held_out, sampled_evenly
 from tenderscope.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -35,9 +35,10 @@ def windows(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def train_language(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
                    max_bytes: int = MAX_TRAINING_BYTES) -> tuple[ByteNetwork | None, list[str]]:
     """A network for `lang` and the languages it knows, fitted on at most `max_rows` documents of at most
-    `max_bytes` bytes outside the held-out fifth. Languages weigh alike; without labelled texts there are none."""
+    `max_bytes` bytes outside the held-out fifth. Languages weigh alike, and rare ones are sampled as much as others;
+    without labelled texts there are none."""
     known = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes) & ~held_out(F.col("doc_id")))
-    table = collected(sampled(known.select("doc_id", "lang", "text"), F.col("doc_id"), max_rows))
+    table = collected(sampled_evenly(known.select("doc_id", "lang", "text"), F.col("doc_id"), "lang", max_rows))
     if not table.num_rows:
         return None, []
     names, lang = np.unique(table["lang"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)

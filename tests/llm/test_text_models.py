@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenderscope.llm import byte_network, chat, language, quality, token_counts
-from tenderscope.llm.training_rows import held_out
+from tenderscope.llm.training_rows import held_out, sampled
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +133,13 @@ def test_language_on_held_out_documents(spark):
     odd = language.predict_language(odd_frame(spark), network, names)
     assert {r.doc_id for r in odd.where("lang_pred = 'und'").collect()} == {None, 111, 112, 113}
     assert language.train_language(docs.limit(0)) == (None, [])
+
+
+def test_a_very_small_share_is_sampled(spark):
+    assert 20 < sampled(spark.range(50_000_000), F.col("id"), 40).count() <= 40
+
+
+def test_rare_languages_are_learnt(spark):
+    docs, _ = labelled(spark)
+    rare = docs.where(F.col("doc_id").isin(1, 2, 3, 4) & ~held_out(F.col("doc_id"))).withColumn("lang", F.lit("fr"))
+    assert language.train_language(docs.union(rare.limit(2)), max_rows=40)[1] == ["de", "en", "fr"]

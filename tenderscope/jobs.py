@@ -473,6 +473,8 @@ def _register_stream(spark, data_dir, name):
     from tenderscope.streaming.register import RegisterStream
     rows_path = table_path(data_dir, "register_rows")
     schema = spark.read.parquet(rows_path).schema
+    # Rows are matched with `batches` as they are read, and are read once: another `batches` needs another state.
+    name = f"{name}/{input_fingerprint(spark, data_dir, ('batches',))}"
     return RegisterStream(spark, _as_glob(rows_path), schema, read_table(spark, data_dir, "batches"),
                           _state(spark, data_dir, name, ("register_rows",)), rulebook(spark, data_dir))
 

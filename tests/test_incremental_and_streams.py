@@ -160,6 +160,16 @@ def test_a_batch_that_lands_in_two_files_is_merged_whole(spark):
     assert not diff(got, jobs.prepare_register(spark, d).collect())
 
 
+def test_rows_streamed_before_their_batch_is_listed_are_kept(spark):
+    d, folder = data_dir("odd"), fresh("run-landed-")
+    for name in ("register_rows", "rules"):
+        read_table(spark, d, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for listed in (F.col("batch") != "lote_3", F.col("batch") == "lote_3"):
+        read_table(spark, d, "batches").where(listed).write.mode("append").parquet(os.path.join(folder, "batches.parquet"))
+        got = jobs.stream_register_load(spark, folder).collect()
+        assert got and not diff(got, jobs.prepare_register(spark, folder).collect())
+
+
 def test_feed_append_skips_applied_pages(spark):
     d = data_dir("odd")
     pages = read_table(spark, d, "feed_pages")

@@ -22,24 +22,29 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts `data[start:end]`, in order, and how many words each text has.
-
-    A word's hash is a polynomial in its bytes, taken from running sums over the whole array.
-    """
+def word_bounds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of every word of the texts `data[start:end]`, the byte after its last, and how many words each
+    text has. Texts follow one another in `data`; words end at ASCII white space."""
     if not len(starts) or starts[0] == ends[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    data = data[starts[0]:ends[-1]]
-    inside = ~_IS_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
+    inside = ~_IS_SPACE[data[starts[0]:ends[-1]]]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
     cuts = ends[:-1] - starts[0]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]  # texts follow one another without a space between
+    cuts = cuts[(cuts > 0) & (cuts < len(inside))]  # texts follow one another without a space between
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    begin, end = np.flatnonzero(first) + starts[0], np.flatnonzero(last) + 1 + starts[0]
+    return begin, end, np.searchsorted(begin, ends) - np.searchsorted(begin, starts)
+
+
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of every word `data[begin:end]`, whatever its ASCII case; words are in order and apart.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over the whole array.
+    """
     hashes = np.empty(len(begin), np.uint64)
     step = 1 << 16  # running sums over one stretch of words at a time stay in the processor's cache
     for a in range(0, len(begin), step):
@@ -52,8 +57,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
         value = sums[end[a:b] - low] - sums[begin[a:b] - low]
         # Divided by the power at its start, a word's value does not depend on where it stands.
         hashes[a:b] = value * _inverse_powers(high - low)[begin[a:b] - low]
-    counts = np.searchsorted(begin, ends - starts[0]) - np.searchsorted(begin, starts - starts[0])
-    return mixed(hashes), counts
+    return mixed(hashes)
+
+
+def joined_hashes(words: np.ndarray, n_words: int) -> np.ndarray:
+    """Hash of every run of `n_words` words, in order."""
+    runs = np.zeros(max(len(words) - n_words + 1, 0), np.uint64)
+    for i in range(n_words):
+        runs = runs * _FACTOR + words[i:i + len(runs)]
+    return mixed(runs)
 
 
 _inverse = np.ones(1, np.uint64)
@@ -71,12 +83,11 @@ def _inverse_powers(n: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array, n_words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The sorted distinct shingles of each text: runs of `n_words` words, or all words if there are fewer.
     Words end at ASCII white space and ignore ASCII case; null and blank texts have no shingles."""
-    words, counts = word_hashes(*utf8_bytes(texts))
+    data, starts, stops = utf8_bytes(texts)
+    begin, end, counts = word_bounds(data, starts, stops)
+    words = word_hashes(data, begin, end)
     ends = np.cumsum(counts)
-    runs = np.zeros(max(len(words) - n_words + 1, 0), np.uint64)
-    for i in range(n_words):
-        runs = runs * _FACTOR + words[i:i + len(runs)]
-    runs = mixed(runs)
+    runs = joined_hashes(words, n_words)
     found = []
     for end, count in zip(ends.tolist(), counts.tolist()):
         if count >= n_words:

@@ -23,7 +23,7 @@ from tenderscope.llm.rows import packed, unpacked
 from tenderscope.llm.shingles import joined_hashes, mixed, word_bounds, word_hashes
 
 MIN_WORDS = 12
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 
 RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 

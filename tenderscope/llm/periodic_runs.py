@@ -14,16 +14,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscope.llm.arrow_text import utf8_bytes
+from tenderscope.llm.arrow_text import slices, utf8_bytes
 from tenderscope.llm.rows import packed, unpacked
 from tenderscope.llm.shingles import joined_hashes, mixed, word_bounds, word_hashes
 
 MIN_WORDS = 12
-SLICE_BYTES = 4_000_000
 
 RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
@@ -159,16 +157,6 @@ def _repeating(words: np.ndarray, texts: np.ndarray, width: int) -> np.ndarray:
         stretch[at] = np.cumsum(apart)
 
 
-def _slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Parts of a text column of a bounded number of bytes each, one text at least."""
-    sizes = np.cumsum(np.append(0, pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)))
-    start = 0
-    while start < len(column):
-        end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + SLICE_BYTES)))
-        yield column.slice(start, end - start)
-        start = end
-
-
 def text_runs(texts: pa.Array, min_words: int = MIN_WORDS) -> tuple[list[bytes], list[list[tuple[int, int, int]]]]:
     """For each text, its words without those that only repeat a run's first period, joined by spaces, and its runs."""
     data, starts, stops = utf8_bytes(texts)
@@ -205,7 +193,8 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def collapse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = []
-            for part in _slices(batch):
+            for at, n in slices(batch):
+                part = batch.slice(at, n)
                 texts, runs = text_runs(part, min_words)
                 kept = pa.array([t if v else None for t, v in zip(texts, part.is_valid().to_pylist())], pa.binary()).cast(pa.string())
                 found = pa.array([[{"start": s, "length": n, "period": p} for s, n, p in r] for r in runs], RUNS)

@@ -4,9 +4,10 @@ Only the longest windows are counted: at every word, the phrase that begins ther
 ends. Shorter phrases are beginnings of longer windows, so a ROLLUP over the window's columns sums their counts, down to
 single words and the total, and no text is taken apart once for each phrase length.
 
-Most word pairs are rare, and no frequent phrase holds a rare pair. A first pass therefore counts pairs in a table of
-fixed size, in which pairs that share a place add up. A window ends before a pair whose place stays below the wanted
-count. That changes no count of a frequent phrase, and far fewer different windows are left to shuffle.
+Most words and word pairs are rare, and no frequent phrase holds a rare one. A first pass therefore counts the hashes of
+words and pairs, and marks the frequent ones in a bitmap of fixed size. A window ends before a pair that is not marked.
+Hashes that meet only mark more, so no count of a frequent phrase changes, and far fewer different windows are left to
+shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderscope.llm.arrow_text import slices, utf8_bytes
-from tenderscope.llm.shingles import joined_hashes, word_bounds, word_hashes
+from tenderscope.llm.shingles import joined_hashes, mixed, word_bounds, word_hashes
 from tenderscope.sources.tables import read_table
 
 MAX_WORDS = 4
@@ -28,8 +29,11 @@ COVERED_PERCENT = 80
 MAX_PHRASES = 2000
 
 UNKNOWN_LANGUAGE = "und"
-PLACE_BITS, PART_BITS = 24, 14
 SLICE_BYTES = 8_000_000
+#: The hashes of this much text are counted together.
+PART_BYTES = 20_000_000
+#: Size of the bitmap, 8 MB, and of the pieces in which it is put together.
+BITMAP_BITS, PIECE_BITS = 26, 15
 
 #: A-Z become lower case; . , ; : ! ? and line ends all become line ends, which no phrase crosses.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -61,41 +65,64 @@ class _Words:
         #: Whether a word and the next one are in the same piece.
         self.goes_on = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
 
-    def pair_places(self) -> np.ndarray:
-        """Place in the table of each word and the next one. Languages share places, which only adds to them."""
-        return (joined_hashes(self.hashes, 2) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+    def codes(self, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words, and of each with the next one: the part that counts it, and 32 more bits. Languages share
+        hashes, which only adds to them."""
+        both = self.hashes, joined_hashes(self.hashes, 2)
+        return tuple(h % np.uint64(n_parts) << np.uint64(32) | h >> np.uint64(32) for h in both)
 
 
-def _pair_counts(enough: int):
-    """Counts of a task's word pairs by place, up to `enough`, in parts of 2**14 places."""
+def _places(codes: np.ndarray) -> np.ndarray:
+    """Place of each hash in the bitmap."""
+    return (mixed(codes) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+
+def _hash_counts(n_parts: int, enough: int):
+    """How often a slice of a task holds each word and pair, up to `enough`: hashes and counts for each part."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << PLACE_BITS, np.uint16)
         for words in _Words.of(batches):
-            places, n = np.unique(words.pair_places()[words.goes_on], return_counts=True)
-            counts[places] = np.minimum(counts[places] + n, enough)
-        parts = counts.reshape(-1, 1 << PART_BITS)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "counts"])
+            single, pairs = words.codes(n_parts)
+            codes, counts = np.unique(np.concatenate([single, pairs[words.goes_on]]), return_counts=True)
+            hashes, counts = codes.astype(np.uint32), np.minimum(counts, enough).astype(np.uint16)
+            part = codes >> np.uint64(32)
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(codes)] if len(codes) else [0]
+            spans = list(zip(cuts, cuts[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(part[a]) for a, _ in spans], pa.int64()), pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "hashes", "counts"])
     return count
 
 
-def _enough_pairs(enough: int):
-    """One bit for each place: whether the counts of all tasks reach `enough`. Rows are added up as they come."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                n = np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
-                sums[part] = np.minimum(sums[part] + n, enough) if part in sums else n
-        bits = [np.packbits(n >= enough).tobytes() for n in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(bits, pa.binary())], ["part", "bits"])
+def _frequent_places(enough: int):
+    """Places of the words and pairs of one part that occur `enough` times."""
+    def add(part: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(part["counts"].to_pylist()), np.uint16)
+        order = np.argsort(hashes, kind="stable")
+        hashes, counts = hashes[order], counts[order].astype(np.int64)
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        frequent = hashes[first][np.add.reduceat(counts, first) >= enough].astype(np.uint64)
+        return pa.table({"place": _places(np.uint64(part["part"][0].as_py()) << np.uint64(32) | frequent)})
     return add
 
 
-def _windows(frequent: bytes, max_words: int):
-    """The longest windows, and how often each begins in a slice of a task."""
+def _marked(texts: DataFrame, n_parts: int, min_count: int) -> np.ndarray:
+    """The bitmap, in which every word and pair that occurs `min_count` times is marked."""
+    enough = min(min_count, 65535)
+    counts = texts.mapInArrow(_hash_counts(n_parts, enough), "part long, hashes binary, counts binary")
+    places = counts.groupBy("part").applyInArrow(_frequent_places(enough), "place long")
+    pieces = places.groupBy(F.shiftright("place", PIECE_BITS).alias("piece")).agg(
+        F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << PIECE_BITS) - 1)).alias("bits")).toArrow()
+    bitmap = np.zeros((1 << BITMAP_BITS - PIECE_BITS, 1 << PIECE_BITS - 3), np.uint8)
+    for piece, bits in zip(pieces["piece"].to_pylist(), pieces["bits"].to_pylist()):
+        bitmap[piece] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _windows(marked: np.ndarray, n_parts: int, max_words: int):
+    """The longest windows without rare words and pairs, and how often each begins in a slice of a task."""
     def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enough = np.unpackbits(np.frombuffer(frequent, np.uint8)).view(bool)
+        known = lambda codes: marked[(at := _places(codes)) >> 3] >> (at & 7) & 1 > 0
         for words in _Words.of(batches):
             n = len(words.begin)
             if not n:
@@ -104,8 +131,10 @@ def _windows(frequent: bytes, max_words: int):
             spelled = pa.array([words.data[a:b].tobytes() for a, b in zip(words.begin[first], words.end[first])] + [b""],
                                pa.binary()).cast(pa.string())
             # Column k leads the first by k words; the window is padded with the empty word, numbered last.
-            follows = np.append(words.goes_on & enough[words.pair_places()], False)
-            columns, inside = [word], np.ones(n, bool)
+            single, pairs = words.codes(n_parts)
+            follows = np.append(words.goes_on & known(pairs), False)
+            inside = known(single)
+            columns = [np.where(inside, word, len(first))]
             for k in range(1, max_words):
                 inside = inside & np.append(follows[k - 1:], np.zeros(k - 1, bool))[:n]
                 columns.append(np.where(inside, np.roll(word, -k), len(first)))
@@ -113,7 +142,7 @@ def _windows(frequent: bytes, max_words: int):
             # Windows of one length are counted together: their words so far are numbered, then the next one added.
             rows, key, found, counts = np.arange(n), words.language, [], []
             for k in range(max_words):
-                key = key * len(first) + columns[k][rows]
+                key = key * (len(first) + 1) + columns[k][rows]
                 ended = columns[k + 1][rows] == len(first) if k + 1 < max_words else np.ones(len(rows), bool)
                 _, at, times = np.unique(key[ended], return_index=True, return_counts=True)
                 found.append(rows[ended][at])
@@ -135,15 +164,11 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
     repeated; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    enough = min(min_count, 65535)
-    parts = texts.mapInArrow(_pair_counts(enough), "part long, counts binary").repartition("part").mapInArrow(
-        _enough_pairs(enough), "part long, bits binary").toArrow()
-    frequent = np.zeros((1 << PLACE_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        frequent[part] = np.frombuffer(bits, np.uint8)
+    n_parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    marked = _marked(texts, n_parts, min_count)
 
     columns = [f"w{k}" for k in range(max_words)]
-    windows = texts.mapInArrow(_windows(frequent.tobytes(), max_words), f"lang string, {', '.join(c + ' string' for c in columns)}, n long")
+    windows = texts.mapInArrow(_windows(marked, n_parts, max_words), f"lang string, {', '.join(c + ' string' for c in columns)}, n long")
     summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"))
     # A column that is rolled up is null; a padded window is no phrase of its own.
     for column in columns:

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 from corpus_rows import ascii_lowered, odd_frame
 
@@ -55,10 +56,9 @@ def test_collocations_match_plain_counting(spark, top):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_counts_hold_when_no_pair_is_known_to_be_rare(spark, monkeypatch):
-    """As in a table so large that the counts of all places are full."""
-    enough_pairs = co._enough_pairs
-    monkeypatch.setattr(co, "_enough_pairs", lambda enough: enough_pairs(0))
+def test_counts_hold_when_nothing_is_known_to_be_rare(spark, monkeypatch):
+    """As in a table so large that every place is marked."""
+    monkeypatch.setattr(co, "_marked", lambda *_: np.full(1 << co.BITMAP_BITS - 3, 255, np.uint8))
     rows = made_up_texts()
     found = co.collocations(spark.createDataFrame(rows, "lang string, text string")).collect()
     assert sorted(map(tuple, found)) == plain_collocations(rows, 30, 2000)

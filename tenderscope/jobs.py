@@ -9,13 +9,14 @@ the one staged table that `stage_contracts` builds (or reuses) under the session
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope import config as C
 from tenderscope.functions.rules import load_rulebook, with_classification
-from tenderscope.operators import cleaning, concentration, reviews, splitting, suppliers
+from tenderscope.operators import cleaning, concentration, holdings, reviews, splitting, suppliers
 from tenderscope.plans import loaders
 from tenderscope.session import work_dir
 from tenderscope.sources import feed as feed_source
@@ -358,6 +359,50 @@ def watchlist_dossier(spark, data_dir):
                   "n_breaches bigint, n_alerts bigint, max_excess decimal(18,2)")
 
 
+def alert_changes(spark, data_dir):
+    """Split alerts that the newest register batch made new, changed or ended."""
+    from tenderscope.operators.changes import alert_changes as changes
+    return changes(prepare_register(spark, data_dir), read_table(spark, data_dir, "batches"))
+
+
+def invitation_circles(spark, data_dir):
+    """Suppliers that win contracts to which their partners were invited, and the other way round."""
+    from tenderscope.operators.networks import invitation_circles as circles
+    return circles(register_raw(spark, data_dir))
+
+
+def public_release(spark, data_dir):
+    """The contracts with private suppliers masked, written for publication.
+
+    Pseudonyms depend on the session's setting `spark.tenderscope.releaseSecret`. Without it a secret is drawn for this
+    release alone, and its pseudonyms cannot be linked with those of any other release.
+    """
+    from tenderscope.operators.release import public_release as release
+    secret = spark.conf.get("spark.tenderscope.releaseSecret", None) or secrets.token_hex(32)
+    path = write_build(release(contracts(spark, data_dir), secret), work_dir(spark, "public_release"))
+    return spark.read.parquet(path)
+
+
+def concurrent_contracts(spark, data_dir):
+    """The most contracts, and the most money, that a supplier holds on one day with one buyer."""
+    durations = holdings.landed_durations(register_raw(spark, data_dir), feed_records(spark, data_dir))
+    return holdings.concurrent_contracts(contracts(spark, data_dir), durations)
+
+
+def last_award_elsewhere(spark, data_dir):
+    """Each award beside its supplier's last earlier one of the same sector from the other source."""
+    return holdings.last_award_elsewhere(contracts(spark, data_dir))
+
+
+def spending_cube(spark, data_dir):
+    """Contracts, spending and suppliers for every combination of source, year, sector and type, from the stored cube."""
+    from tenderscope.plans.cube import SpendingCube
+    place = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:20]
+    cube = SpendingCube(spark, work_dir(spark, "spending_cube", place))
+    cube.add(contracts(spark, data_dir))
+    return cube.totals()
+
+
 # ---- data quality ----------------------------------------------------------------------------------
 
 def load_audit(spark, data_dir):
@@ -521,6 +566,16 @@ def stream_feed_pages(spark, data_dir):
     return stream.contracts()
 
 
+def award_bursts(spark, data_dir):
+    """Awards to one supplier in quick succession, kept current as feed pages arrive."""
+    from tenderscope.streaming.feed import BurstStream
+    pages_path = table_path(data_dir, "feed_pages")
+    stream = BurstStream(spark, _as_glob(pages_path), spark.read.parquet(pages_path).schema,
+                         _state(spark, data_dir, "award_bursts", ("feed_pages",)))
+    stream.run()
+    return stream.bursts()
+
+
 # ---- entities and the learned model ----------------------------------------------------------------
 
 def supplier_name_resolution(spark, data_dir):

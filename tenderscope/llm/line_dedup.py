@@ -18,18 +18,19 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
 
     Lines are compared without ASCII white space at their ends and without ASCII case, by a 128-bit hash; those
     under `min_chars` characters always stay. The largest doc_id holding a line keeps it. A null or empty text
-    is one empty line; its text comes back empty. Rows that share a doc_id count as one document, and a null
-    doc_id as the smallest. An empty table gives no rows. Input columns named like an added one are replaced.
+    is one empty line; its text comes back empty. Rows that share a doc_id count as one document when holders are
+    counted, whatever their texts, and a null doc_id as the smallest; each row loses only lines of its own text. An
+    empty table gives no rows. Input columns named like an added one are replaced.
 
     Only hashes and positions are exploded and shuffled by line; texts move once, to meet their positions. A
     line found everywhere is counted before the shuffle, and its rows join a single row.
     """
     texts = docs.select(packed(docs).alias("row"), F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"),
-                        F.coalesce("text", F.lit("")).alias("body"))
+                        F.coalesce("text", F.lit("")).alias("body")).withColumn("text_hash", F.xxhash64("body"))
     keys = F.transform(F.split(ascii_lower(F.col("body")), "\n"), lambda line: F.btrim(line, F.lit(ASCII_SPACE)))
     lines = (
-        texts.select("id", F.posexplode(keys).alias("pos", "line")).where(F.char_length("line") >= min_chars)
-        .select("id", "pos", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+        texts.select("id", "text_hash", F.posexplode(keys).alias("pos", "line")).where(F.char_length("line") >= min_chars)
+        .select("id", "text_hash", "pos", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     )
     shared = (
         lines.groupBy("a", "b").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper"))
@@ -37,9 +38,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     )
     dropped = (
         lines.join(shared, ["a", "b"]).where("id < keeper")
-        .groupBy("id").agg(F.sort_array(F.collect_set(F.col("pos") + 1)).alias("gone"))
+        .groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.col("pos") + 1)).alias("gone"))
     )
-    joined = texts.join(dropped, "id", "left").withColumn("lines", F.split("body", "\n"))
+    joined = texts.join(dropped, ["id", "text_hash"], "left").withColumn("lines", F.split("body", "\n"))
     joined = joined.withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
     # The kept lines are the runs between dropped positions: 0, gone..., n + 1.
     ends = F.concat("gone", F.array(F.size("lines") + 1))

@@ -48,10 +48,23 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def text_order(value: Column) -> Column:
-    """A number that sorts as the first seven bytes of a string do; -1 for null."""
-    head = F.rpad(F.hex(F.substring(F.encode(value, "utf-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(-1).cast("long"))
+def name_cuts(df: DataFrame, column: str, shares: list[float]) -> list[str]:
+    """The names at which running counts, in name order, reach these shares of all rows; nulls are left out.
+
+    Names are counted before they are sorted, and sums run over sorted parts, so any number of names, however alike
+    their beginnings, and any share of rows for one of them will do. The driver holds a number for each part.
+    """
+    named = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    parts = named.orderBy("name").withColumn("part", F.spark_partition_id()).checkpoint()
+    offsets, total = {}, 0
+    for part, n in sorted(tuple(r) for r in parts.groupBy("part").agg(F.sum("n")).collect()):
+        offsets[part], total = total, total + n
+    if not total:
+        return []
+    before = F.get(_ints([offsets.get(i, 0) for i in range(max(offsets) + 1)]), F.col("part"))
+    upto = before + F.sum("n").over(Window.partitionBy("part").orderBy("name").rowsBetween(Window.unboundedPreceding, 0))
+    reached = [F.min(F.when(F.col("upto") >= share * total, F.col("name"))).alias(f"c{i}") for i, share in enumerate(shares)]
+    return list(parts.withColumn("upto", upto).agg(*reached).first())
 
 
 def text_size(text: Column) -> Column:
@@ -67,7 +80,7 @@ def curve_shards(df: DataFrame, dimensions: list[Column], identity: Column, n_sh
                  bits: int = LEVEL_BITS) -> DataFrame:
     """`df` with `shard` (0 to n_shards - 1) and `slot` (0, 1, ... within the shard, in curve order).
 
-    Shards differ by one row at most. `dimensions` are numeric expressions; nulls sort first. Ties on the
+    Shards differ by one row at most. `dimensions` are numeric or text expressions; nulls sort first. Ties on the
     curve are broken by a hash of `identity`, then by it; equal rows are placed in any order. An empty table
     gives no rows. Columns `shard` and `slot` of the input are replaced.
 
@@ -75,11 +88,14 @@ def curve_shards(df: DataFrame, dimensions: list[Column], identity: Column, n_sh
     driver is one count a cell, 2**(bits * dimensions) at most.
     """
     n_levels = 1 << bits
-    values = [F.coalesce(d.cast("double"), F.lit(float("-inf"))).alias(f"v{i}") for i, d in enumerate(dimensions)]
+    values = [d.alias(f"v{i}") for i, d in enumerate(dimensions)]
     keyed = df.select(packed(df).alias("row"), *values, identity.alias("id"), F.xxhash64(identity).alias("h"))
     shares = [i / n_levels for i in range(1, n_levels)]
-    cuts = keyed.agg(*[F.percentile_approx(f"v{i}", shares, 10000) for i in range(len(values))]).first()
-    level = lambda i: sum((F.when(F.col(f"v{i}") > c, 1).otherwise(0) for c in cuts[i] or []), F.lit(0))
+    names = {c for c, kind in keyed.dtypes if kind == "string"}
+    numbers = [f"v{i}" for i in range(len(values)) if f"v{i}" not in names]
+    cuts = keyed.agg(F.count(F.lit(1)), *[F.percentile_approx(F.col(c).cast("double"), shares, 10000).alias(c) for c in numbers]).first().asDict()
+    cuts |= {f"v{i}": name_cuts(keyed, f"v{i}", shares) for i in range(len(values)) if f"v{i}" in names}
+    level = lambda i: sum((F.when(F.col(f"v{i}") > c, 1).otherwise(0) for c in cuts[f"v{i}"] or []), F.lit(0))
     cell = F.lit(0)
     for i in range(len(values)):
         cell = cell * n_levels + level(i)
@@ -103,13 +119,15 @@ def curve_shards(df: DataFrame, dimensions: list[Column], identity: Column, n_sh
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 24) -> DataFrame:
-    """Documents with `shard` and `slot`, along a curve over source, language and text size."""
-    dimensions = [text_order(F.col("source")), text_order(F.col("lang")), text_size(F.col("text"))]
+    """Documents with `shard` and `slot`, along a curve over source, language and text size. Null sources, languages and
+    texts sort first; repeated rows each have a slot; an empty table gives no rows."""
+    dimensions = [F.col("source"), F.col("lang"), text_size(F.col("text"))]
     return curve_shards(docs, dimensions, F.col("doc_id"), n_shards)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder a shard, each sorted along the curve, so row groups can be skipped too."""
+    """Write one folder a shard, each sorted along the curve, so row groups can be skipped too. An empty table gives
+    an empty folder."""
     (sharded.repartition("shard").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(posixpath.join(path, "shards")))
 
@@ -119,7 +137,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", "source", "lang", text_size(F.col("text")).alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8")).alias("text_crc32"))
-    dimensions = [text_order(F.col("source")), text_order(F.col("lang")), F.col("size")]
+    dimensions = [F.col("source"), F.col("lang"), F.col("size")]
     return curve_shards(docs, dimensions, F.col("doc_id"), 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -39,6 +39,33 @@ def test_shards_span_few_values_of_each_dimension(spark):
     assert max(max(r[1], r[2]) for r in spans) < 32
 
 
+def test_names_that_begin_alike_get_their_own_places(spark):
+    """Two sources with the same first 20 characters hold half of the rows each; they never share a shard."""
+    start = "https://example.org/"
+    docs = frame(spark, [(i, "x" * (i % 50), "en", f"{start}{'ab'[i % 2]}", 0) for i in range(400)])
+    assert sharding.name_cuts(docs, "source", [0.25, 0.5, 0.75]) == [start + "a", start + "a", start + "b"]
+    held = sharding.shard_documents(docs, 8).groupBy("shard").agg(F.count_distinct("source").alias("n")).collect()
+    assert [r.n for r in held] == [1] * 8
+
+
+def test_shards_follow_a_plain_sort(spark):
+    """Levels, curve and slots worked out by sorting all rows, for two dimensions without ties."""
+    table = spark.range(256).selectExpr("id as doc_id", "cast(id % 16 as string) as name", "id div 16 as y")
+    found = {r.doc_id: (r.shard, r.slot) for r in sharding.curve_shards(table, [F.col("name"), F.col("y")], F.col("doc_id"), 5).collect()}
+    names = sorted(map(str, range(16)))
+    order = sorted(range(256), key=lambda i: sharding.hilbert_index((names.index(str(i % 16)), i // 16), 4))
+    firsts = [-(-256 * s // 5) for s in range(6)]
+    assert found == {i: (s, place - firsts[s]) for place, i in enumerate(order) for s in range(5) if firsts[s] <= place < firsts[s + 1]}
+
+
+def test_written_shards_are_sorted(spark, scratch):
+    docs = sharding.shard_documents(frame(spark, documents()), 4)
+    sharding.write_shards(docs, scratch + "/sharded")
+    back = spark.read.parquet(scratch + "/sharded/shards")
+    assert back.count() == docs.count()
+    assert [r.slot for r in back.where("shard = 2").collect()] == list(range(back.where("shard = 2").count()))
+
+
 def test_water_filling():
     assert mixing.water_fill([100, 100, 100], [5, 2, 1], 3) == [187.5, 75.0, 37.5]
     targets = mixing.water_fill([10, 1000, 500, 0], [5, 2, 1, 5], 3)
@@ -82,6 +109,17 @@ def test_shared_lines(spark):
     assert by_id(line_dedup.drop_repeated_lines(frame(spark, table)), "text", "n_lines", "n_dropped") == expected
 
 
+def test_shared_lines_of_repeated_and_missing_ids(spark):
+    """Rows that share an id, or have none, have different texts; each loses only its own shared lines."""
+    line, own = "this line stands in many documents", "this line stands in one document only"
+    table = [(1, f"a\n{line}"), (1, f"{line}\n{own}\nb"), (2, line), (3, line), (None, f"{line}\nc"), (None, "d"), (None, None),
+             (1, f"a\n{line}"), (3, f"e\n{line}")]
+    rows_in = [(i, text, "en", "s", 0) for i, text in table]
+    found = sorted((r.doc_id or 0, r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(frame(spark, rows_in)).collect())
+    assert found == sorted([(1, "a", 1), (1, f"{own}\nb", 1), (2, "", 1), (3, line, 0), (0, "c", 1), (0, "d", 0), (0, "", 0), (1, "a", 1),
+                            (3, f"e\n{line}", 0)])
+
+
 def test_benchmark_windows(spark):
     table = documents()
     words = lambda text: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lowered(text))

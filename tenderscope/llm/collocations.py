@@ -4,10 +4,10 @@ Only the longest windows are counted: at every word, the phrase that begins ther
 ends. Shorter phrases are beginnings of longer windows, so a ROLLUP over the window's columns sums their counts, down to
 single words and the total, and no text is taken apart once for each phrase length.
 
-Most words and word pairs are rare, and no frequent phrase holds a rare one. A first pass therefore counts the hashes of
-words and pairs, and marks the frequent ones in a bitmap of fixed size. A window ends before a pair that is not marked.
-Hashes that meet only mark more, so no count of a frequent phrase changes, and far fewer different windows are left to
-shuffle.
+Most phrases are rare, and no frequent phrase begins with a rare one. So hashes are counted first: those of words and
+pairs, then those of longer phrases whose pairs are all frequent. The frequent ones are marked in a bitmap of fixed size,
+and a window ends where the phrase that it would become is not marked. Hashes that meet only mark more, so no count of a
+frequent phrase changes, and few different windows are left to shuffle.
 """
 
 from __future__ import annotations
@@ -65,11 +65,16 @@ class _Words:
         #: Whether a word and the next one are in the same piece.
         self.goes_on = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
 
-    def codes(self, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words, and of each with the next one: the part that counts it, and 32 more bits. Languages share
-        hashes, which only adds to them."""
-        both = self.hashes, joined_hashes(self.hashes, 2)
-        return tuple(h % np.uint64(n_parts) << np.uint64(32) | h >> np.uint64(32) for h in both)
+    def codes(self, size: int, n_parts: int) -> np.ndarray:
+        """Hash of the phrase of `size` words from each word on, as far as there are such: the part that counts it, and 32
+        more bits. Languages share hashes, which only adds to them."""
+        hashes = self.hashes if size == 1 else joined_hashes(self.hashes, size)
+        return hashes % np.uint64(n_parts) << np.uint64(32) | hashes >> np.uint64(32)
+
+    def linked(self, links: np.ndarray, size: int) -> np.ndarray:
+        """Whether all words of each such phrase are linked to the next one, by `links` from word to word."""
+        n = max(len(self.hashes) - size + 1, 0)
+        return np.logical_and.reduce([np.ones(n, bool), *[links[k:k + n] for k in range(size - 1)]])
 
 
 def _places(codes: np.ndarray) -> np.ndarray:
@@ -77,12 +82,20 @@ def _places(codes: np.ndarray) -> np.ndarray:
     return (mixed(codes) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
 
-def _hash_counts(n_parts: int, enough: int):
-    """How often a slice of a task holds each word and pair, up to `enough`: hashes and counts for each part."""
+def _known(marked: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether each hash is marked."""
+    at = _places(codes)
+    return marked[at >> 3] >> (at & 7) & 1 > 0
+
+
+def _hash_counts(sizes: range, marked: np.ndarray | None, n_parts: int, enough: int):
+    """How often a slice of a task holds each phrase of these sizes, up to `enough`: hashes and counts for each part. If
+    pairs are marked already, only phrases made of marked ones are counted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _Words.of(batches):
-            single, pairs = words.codes(n_parts)
-            codes, counts = np.unique(np.concatenate([single, pairs[words.goes_on]]), return_counts=True)
+            links = words.goes_on if marked is None else words.goes_on & _known(marked, words.codes(2, n_parts))
+            found = [words.codes(size, n_parts)[words.linked(links, size)] for size in sizes]
+            codes, counts = np.unique(np.concatenate(found), return_counts=True)
             hashes, counts = codes.astype(np.uint32), np.minimum(counts, enough).astype(np.uint16)
             part = codes >> np.uint64(32)
             cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(codes)] if len(codes) else [0]
@@ -94,7 +107,7 @@ def _hash_counts(n_parts: int, enough: int):
 
 
 def _frequent_places(enough: int):
-    """Places of the words and pairs of one part that occur `enough` times."""
+    """Places of the phrases of one part that occur `enough` times."""
     def add(part: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint32)
         counts = np.frombuffer(b"".join(part["counts"].to_pylist()), np.uint16)
@@ -106,23 +119,22 @@ def _frequent_places(enough: int):
     return add
 
 
-def _marked(texts: DataFrame, n_parts: int, min_count: int) -> np.ndarray:
-    """The bitmap, in which every word and pair that occurs `min_count` times is marked."""
+def _marked(texts: DataFrame, sizes: range, marked: np.ndarray | None, n_parts: int, min_count: int) -> np.ndarray:
+    """The bitmap, in which every phrase of these sizes that occurs `min_count` times is marked too."""
     enough = min(min_count, 65535)
-    counts = texts.mapInArrow(_hash_counts(n_parts, enough), "part long, hashes binary, counts binary")
+    counts = texts.mapInArrow(_hash_counts(sizes, marked, n_parts, enough), "part long, hashes binary, counts binary")
     places = counts.groupBy("part").applyInArrow(_frequent_places(enough), "place long")
     pieces = places.groupBy(F.shiftright("place", PIECE_BITS).alias("piece")).agg(
         F.bitmap_construct_agg(F.col("place").bitwiseAND((1 << PIECE_BITS) - 1)).alias("bits")).toArrow()
     bitmap = np.zeros((1 << BITMAP_BITS - PIECE_BITS, 1 << PIECE_BITS - 3), np.uint8)
     for piece, bits in zip(pieces["piece"].to_pylist(), pieces["bits"].to_pylist()):
         bitmap[piece] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+    return bitmap.ravel() if marked is None else bitmap.ravel() | marked
 
 
 def _windows(marked: np.ndarray, n_parts: int, max_words: int):
-    """The longest windows without rare words and pairs, and how often each begins in a slice of a task."""
+    """The longest window that is marked from each word on, and how often each begins in a slice of a task."""
     def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lambda codes: marked[(at := _places(codes)) >> 3] >> (at & 7) & 1 > 0
         for words in _Words.of(batches):
             n = len(words.begin)
             if not n:
@@ -131,12 +143,10 @@ def _windows(marked: np.ndarray, n_parts: int, max_words: int):
             spelled = pa.array([words.data[a:b].tobytes() for a, b in zip(words.begin[first], words.end[first])] + [b""],
                                pa.binary()).cast(pa.string())
             # Column k leads the first by k words; the window is padded with the empty word, numbered last.
-            single, pairs = words.codes(n_parts)
-            follows = np.append(words.goes_on & known(pairs), False)
-            inside = known(single)
-            columns = [np.where(inside, word, len(first))]
-            for k in range(1, max_words):
-                inside = inside & np.append(follows[k - 1:], np.zeros(k - 1, bool))[:n]
+            inside, columns = np.ones(n, bool), []
+            for k in range(max_words):
+                reached = words.linked(words.goes_on, k + 1) & _known(marked, words.codes(k + 1, n_parts))
+                inside &= np.append(reached, np.zeros(n - len(reached), bool))
                 columns.append(np.where(inside, np.roll(word, -k), len(first)))
 
             # Windows of one length are counted together: their words so far are numbered, then the next one added.
@@ -165,11 +175,14 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     n_parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-    marked = _marked(texts, n_parts, min_count)
+    marked = _marked(texts, range(1, 3), None, n_parts, min_count)
+    if max_words > 2:
+        marked = _marked(texts, range(3, max_words + 1), marked, n_parts, min_count)
 
     columns = [f"w{k}" for k in range(max_words)]
     windows = texts.mapInArrow(_windows(marked, n_parts, max_words), f"lang string, {', '.join(c + ' string' for c in columns)}, n long")
-    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"))
+    # Each window is summed once before the rollup repeats it for its beginnings.
+    summed = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n")).rollup("lang", *columns).agg(F.sum("n").alias("n"))
     # A column that is rolled up is null; a padded window is no phrase of its own.
     for column in columns:
         summed = summed.where(F.coalesce(F.col(column), F.lit("-")) != "")

@@ -29,9 +29,9 @@ COVERED_PERCENT = 80
 MAX_PHRASES = 2000
 
 UNKNOWN_LANGUAGE = "und"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 #: The hashes of this much text are counted together.
-PART_BYTES = 20_000_000
+PART_BYTES = 8_000_000
 #: Size of the bitmap, 8 MB, and of the pieces in which it is put together.
 BITMAP_BITS, PIECE_BITS = 26, 15
 
@@ -61,7 +61,7 @@ class _Words:
         self.languages = languages.dictionary
         text = np.repeat(np.arange(len(counts)), counts)
         self.language = languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)[text]
-        piece = np.cumsum(self.data == 10)[self.begin]
+        piece = np.searchsorted(np.flatnonzero(self.data == 10), self.begin)
         #: Whether a word and the next one are in the same piece.
         self.goes_on = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
 

@@ -8,6 +8,10 @@ word at least. Sets that agree in a word are candidates, and candidates are veri
 Shingles that very many sets hold, as those of a common passage do, are left out of the sketches: that never
 adds a difference, and it keeps texts apart that share nothing else. Sets made mostly of such shingles, as in
 large groups of near copies, are sketched a second time with all of them.
+
+Candidates that hang together are verified as one block, if it is small. A larger group is first verified as stars,
+each set beside the one that it shares most sketch words with; that joins near copies at a cost in proportion to their
+number. Only what is still apart after that, and shares words, is then compared block by block.
 """
 
 from __future__ import annotations
@@ -18,12 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderscope.operators.components import connected_components
 from tenderscope.llm.rows import packed, unpacked
 from tenderscope.llm.shingles import mixed, shingle_sets
+from tenderscope.operators.components import connected_components
 from tenderscope.sources.tables import read_table
 
 SIMILAR_PERCENT = 75
@@ -40,7 +44,9 @@ COMMON_SETS = 32
 MAX_COMMON = 1 << 20
 
 WORDS_PER_BUCKET = 1 << 20
+#: Sets, and bytes of their texts, that are verified together.
 BLOCK_SETS = 2048
+BLOCK_BYTES = 16_000_000
 BATCH_SHINGLES = 2_000_000
 
 
@@ -63,6 +69,7 @@ def set_hash(shingles: np.ndarray) -> int:
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document with its set, and one for each shingle that several sets of the task hold."""
+    names = ["id", "text_hash", "bytes", "n_shingles", "node", "shingle", "sets"]
     held: list[np.ndarray] = []
     seen: set[int] = set()
 
@@ -70,16 +77,15 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
         values, counts = values[counts > 1], counts[counts > 1]
         none = pa.nulls(len(values), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(values.view(np.int64)), pa.array(counts)],
-                                          ["id", "text_hash", "n_shingles", "node", "shingle", "sets"])
+        return pa.RecordBatch.from_arrays([none, none, none, none, none, pa.array(values.view(np.int64)), pa.array(counts)], names)
 
     size = 0
     for part, sets in _texts(batches):
         nodes = [set_hash(s) if len(s) else None for s in sets]
         none = pa.nulls(len(sets), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [part.column("id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), none, none],
-            ["id", "text_hash", "n_shingles", "node", "shingle", "sets"])
+            [part.column("id"), part.column("text_hash"), pc.binary_length(part.column("text")).cast(pa.int64()),
+             pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), none, none], names)
         for node, shingles in zip(nodes, sets):
             if node is not None and node not in seen:
                 seen.add(node)
@@ -92,73 +98,88 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield frequent()
 
 
-def sketch_words(shingles: np.ndarray, n_set: int, salt: int, percent: int = SIMILAR_PERCENT) -> np.ndarray:
+def sketch_words(shingles: np.ndarray, n_set: int, salt: int, n_joined: int | None = JOINED_WORDS, percent: int = SIMILAR_PERCENT) -> np.ndarray:
     """The joined words of a set's sketches, each mixed with its band and position; sets agree in a value if
     they agree in a word.
 
     `n_set` is the size of the whole set. A band spans the sizes that sets of one size can link to, so a set
-    takes part in its own band and, for larger partners, in the next.
+    takes part in its own band and, for larger partners, in the next. Words without a shingle say little and are left
+    out, unless `n_joined` is None: then all words are joined, and no link can be missed.
     """
     ratio = 100 / percent
     own = int(math.log(n_set) / math.log(ratio) + 1e-9)
     found = []
     for band in (own, own + 1):
         n_words = int(2 * ratio ** (band + 1) * (100 - percent) / (100 + percent)) + 1
-        draws = -(-JOINED_WORDS // n_words)
+        limit = n_joined or n_words
+        draws = -(-limit // n_words)
         seeds = np.arange(draws, dtype=np.uint64) + np.uint64(salt * 1000 + 1)
         places = (mixed(shingles[None, :] ^ (seeds * np.uint64(0x9E3779B97F4A7C15))[:, None]) % np.uint64(n_words)).astype(np.int64)
         places += np.arange(draws)[:, None] * n_words
-        places, values = places.ravel(), np.tile(shingles, draws)
-        joined = places < JOINED_WORDS
+        places, values = places.ravel(), mixed(np.tile(shingles, draws))
+        if n_joined is None:  # a value of 0 at every place
+            places, values = np.append(places, np.arange(n_words)), np.append(values, np.zeros(n_words, np.uint64))
+        joined = places < limit
         places, values = places[joined], values[joined]
         if len(places):
             order = np.argsort(places, kind="stable")
             places = places[order]
             first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-            words = np.bitwise_xor.reduceat(mixed(values[order]), first)
-            found.append(mixed(words + (places[first] + (salt * 1000 + band) * JOINED_WORDS).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)))
+            words = np.bitwise_xor.reduceat(values[order], first)
+            at = places[first].astype(np.uint64) + np.uint64((salt * 1000 + band) << 40)
+            found.append(mixed(words + at * np.uint64(0xD1342543DE82EF95)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _sketched(common: np.ndarray, n_buckets: int):
-    """Sketch words of all sets, dealt into buckets: packed arrays of words and of their sets."""
+def _to_lowest(word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word with its smallest node; and links of all its other nodes to that one, with how many words say so."""
+    order = np.argsort(word, kind="stable")
+    word, node = word[order], node[order]
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else np.zeros(0, np.int64)
+    lowest = np.minimum.reduceat(node, first) if len(word) else node
+    each = np.repeat(lowest, np.diff(np.append(first, len(word))))
+    links, counts = np.unique(np.stack([node, each], axis=1)[each != node], axis=0, return_counts=True)
+    return word[first], lowest, links[:, 0].copy(), links[:, 1].copy(), counts
+
+
+def _sketched(common: np.ndarray, n_buckets: int, n_joined: int | None):
+    """Sketch words of all sets, dealt into buckets, as packed arrays. Sets of one slice that share a word are linked here,
+    so a word that any number of sets share is sent once a slice."""
+    def packed_parts(key: np.ndarray, *columns: np.ndarray) -> dict[int, list[bytes]]:
+        bucket = (key.view(np.uint64) % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)) if len(key) else np.zeros(0, np.int64)
+        ends = np.append(first[1:], len(key))
+        columns = [c[order] for c in columns]
+        return {int(bucket[order[a]]): [c[a:b].tobytes() for c in columns] for a, b in zip(first, ends)}
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _texts(batches):
-            words, nodes = [], []
+            words, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for node, shingles in {set_hash(s): s for s in sets if len(s)}.items():
                 at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
                 rare = shingles[common[at] != shingles] if len(common) else shingles
-                own = sketch_words(rare, len(shingles), 0)
+                own = sketch_words(rare, len(shingles), 0, n_joined)
                 if 2 * len(rare) < len(shingles):
-                    own = np.concatenate([own, sketch_words(shingles, len(shingles), 1)])
+                    own = np.concatenate([own, sketch_words(shingles, len(shingles), 1, n_joined)])
                 words.append(own)
                 nodes.append(np.full(len(own), node, np.int64))
-            if not words:
-                continue
-            word, node = np.concatenate(words), np.concatenate(nodes)
-            bucket = (word % np.uint64(n_buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            bucket, word, node = bucket[order], word[order], node[order]
-            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.zeros(0, np.int64)
-            ends = np.append(first[1:], len(bucket))
+            word, lowest, a, b, n = _to_lowest(np.concatenate(words), np.concatenate(nodes))
+            held, linked = packed_parts(word, word, lowest), packed_parts(a, a, b, n)
+            buckets = sorted(held.keys() | linked.keys())
+            rows = [[*held.get(k, [b""] * 2), *linked.get(k, [b""] * 3)] for k in buckets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[first]), pa.array([word[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                 pa.array([node[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["bucket", "words", "nodes"])
+                [pa.array(buckets, pa.int64()), *[pa.array([r[i] for r in rows], pa.binary()) for i in range(5)]],
+                ["bucket", "words", "nodes", "a", "b", "n"])
     return emit
 
 
 def _candidates(bucket: pa.Table) -> pa.Table:
     """Links each set of a bucket to the smallest one that has the same sketch word, so a word that any number
     of sets share costs one link a set."""
-    word = np.frombuffer(b"".join(bucket["words"].to_pylist()), np.uint64)
-    node = np.frombuffer(b"".join(bucket["nodes"].to_pylist()), np.int64)
-    order = np.argsort(word, kind="stable")
-    word, node = word[order], node[order]
-    first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-    lowest = np.repeat(np.minimum.reduceat(node, first), np.diff(np.append(first, len(word))))
-    linked = lowest != node
-    pairs = np.unique(np.stack([node[linked], lowest[linked]], axis=1), axis=0)
-    return pa.table({"a": pa.array(pairs[:, 0].copy()), "b": pa.array(pairs[:, 1].copy())})
+    read = lambda name, kind: np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
+    _, _, a, b, n = _to_lowest(read("words", np.uint64), read("nodes", np.int64))
+    return pa.table({"a": np.append(a, read("a", np.int64)), "b": np.append(b, read("b", np.int64)), "n": np.append(n, read("n", np.int64))})
 
 
 def linked_groups(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
@@ -205,19 +226,55 @@ def _verified(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(nodes), "b": pa.array(nodes[group])})
 
 
-def similar_components(docs: DataFrame) -> DataFrame:
-    """`docs` with `n_shingles` and `component_id`, the smallest doc_id that a chain of links reaches.
+def _in_blocks(sets: DataFrame, *keys: str) -> DataFrame:
+    """`sets` with `n_blocks`, how many blocks the sets of a key take, and `part`, the one that each set is in."""
+    size = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES)
+    sizes = sets.groupBy(*keys).agg(F.ceil(F.greatest(size, F.lit(0.5))).cast("int").alias("n_blocks"))
+    return sets.join(sizes, list(keys)).withColumn("part", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
+
+
+def _stars(sets: DataFrame, edges: DataFrame) -> DataFrame:
+    """Blocks of sets with the set that they share most words with, which is in each of its blocks."""
+    centres = edges.groupBy("a", "b").agg(F.sum("n").alias("n")).groupBy(F.col("a").alias("node")).agg(
+        F.max_by("b", F.struct("n", "b")).alias("centre"))
+    around = _in_blocks(sets.join(centres, "node"), "centre")
+    inside = around.groupBy("centre").agg(F.max("n_blocks").alias("n_blocks")).withColumnRenamed("centre", "node").join(sets, "node")
+    return around.select("centre", "part", "id", "text_hash").unionByName(
+        inside.select(F.col("node").alias("centre"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("part"), "id", "text_hash"))
 
-    Two documents are linked when their sets of five-word shingles have a Jaccard similarity of 0.75 or more;
-    a shorter text is one shingle. Null and blank texts have none and are linked with nothing. Documents without
-    a doc_id take part, and form components with a null id if no other has one. Repeated rows stay. An empty
-    table gives no rows; input columns named like an added one are replaced.
 
-    Equal sets are one node. Groups of candidates are verified in blocks of bounded size, every pair of blocks
-    once, so neither a large group of copies nor a long text has to fit one task as a whole group.
+def _still_apart(sets: DataFrame, edges: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of blocks in which all sets meet that candidate links connect, but that are not `joined` yet.
+
+    Joined groups of more than a block have blocks of their own, which are never paired with each other; smaller ones
+    share blocks.
     """
+    sets = sets.join(joined.withColumnRenamed("root", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    ends = sets.select("node", "group")
+    across = edges.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    near = sets.drop("root").join(connected_components(across).withColumnRenamed("node", "group"), "group")
+    owned = _in_blocks(near, "root", "group").withColumn("owner", F.when(F.col("n_blocks") > 1, F.col("group").cast("string")).otherwise(""))
+    placed = _in_blocks(owned.drop("n_blocks", "part"), "root", "owner").withColumn("block", F.struct("owner", "part"))
+    blocks = placed.select("root", "block").distinct()
+    pairs = blocks.withColumnRenamed("block", "p").join(blocks.withColumnRenamed("block", "q"), "root").where(
+        "p <= q and (p.owner <> q.owner or p.owner = '')")
+    meeting = pairs.select("root", "p", "q", F.explode(F.array_distinct(F.array("p", "q"))).alias("block"))
+    return placed.join(meeting, ["root", "block"]).select("root", "p", "q", "id", "text_hash")
+
+
+def _links(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """True links among the texts of each block; `placed` has id, text_hash and the columns that name a block."""
+    keys = [c for c in placed.columns if c not in ("id", "text_hash")]
+    wanted = texts.alias("t").join(placed.alias("s"), (F.col("t.text_hash") == F.col("s.text_hash")) & F.col("t.id").eqNullSafe(F.col("s.id")))
+    return wanted.select(*keys, "text").groupBy(*keys).applyInArrow(_verified, "a long, b long").checkpoint()
+
+
+def _compared(docs: DataFrame, n_joined: int | None) -> DataFrame:
+    """For each doc_id and text hash: `n` shingles, `component` (its smallest doc_id), `n_rows` that have both, and whether
+    they are `chosen` to stand for their component."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    found = texts.mapInArrow(_summaries, "id long, text_hash long, n_shingles long, node long, shingle long, sets long").checkpoint()
+    found = texts.mapInArrow(
+        _summaries, "id long, text_hash long, bytes long, n_shingles long, node long, shingle long, sets long").checkpoint()
     summaries = found.where("shingle is null")
     common = (
         found.where("shingle is not null").groupBy("shingle").agg(F.sum("sets").alias("n"))
@@ -227,38 +284,59 @@ def similar_components(docs: DataFrame) -> DataFrame:
 
     # A set has a link in each bucket at most for each of its words there, so more buckets than needed cost links.
     n_buckets = 1 + summaries.count() * 2 * JOINED_WORDS // WORDS_PER_BUCKET
-    buckets = texts.select("text").mapInArrow(_sketched(common, n_buckets), "bucket long, words binary, nodes binary")
-    candidates = connected_components(buckets.groupBy("bucket").applyInArrow(_candidates, "a long, b long"))
-
-    blocks = candidates.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("n_blocks"))
-    first = summaries.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("of"))
-    spread = (
-        candidates.join(blocks, "root").join(first, "node")
-        .select("root", "of", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int").alias("own"),
-                F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
-        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                F.col("of.id").alias("id"), F.col("of.text_hash").alias("text_hash"))
-    )
-    wanted = texts.alias("t").join(spread.alias("s"), (F.col("t.text_hash") == F.col("s.text_hash")) & F.col("t.id").eqNullSafe(F.col("s.id")))
-    links = wanted.select("root", "i", "j", "text").groupBy("root", "i", "j").applyInArrow(_verified, "a long, b long")
+    buckets = texts.select("text").mapInArrow(
+        _sketched(common, n_buckets, n_joined), "bucket long, words binary, nodes binary, a binary, b binary, n binary")
+    edges = buckets.groupBy("bucket").applyInArrow(_candidates, "a long, b long, n long").checkpoint()
+    first = summaries.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_hash", "bytes")).alias("of"))
+    sets = _in_blocks(connected_components(edges.select("a", "b")).join(first, "node").select("node", "root", "of.*"), "root").checkpoint()
+
+    links = _links(texts, sets.where("n_blocks = 1").select("root", "id", "text_hash"))
+    large = sets.where("n_blocks > 1").drop("n_blocks", "part")
+    if not large.isEmpty():
+        joined = _links(texts, _stars(large, edges))
+        links = links.unionByName(joined).unionByName(_links(texts, _still_apart(large, edges, connected_components(joined))))
     groups = connected_components(links)
 
     placed = summaries.where("node is not null").join(groups, "node", "left").select(
         "id", "text_hash", "n_shingles", F.coalesce("root", "node").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("id").alias("component_id"))
-    known = placed.join(smallest, "root").groupBy("id", "text_hash").agg(
-        F.first("n_shingles").alias("n"), F.first("component_id").alias("component"))
+    best = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash"))
+    smallest = placed.groupBy("root").agg(best.alias("best"))
+    return placed.join(smallest, "root").groupBy("id", "text_hash").agg(
+        F.first("n_shingles").alias("n"), F.first("best.id").alias("component"), F.count(F.lit(1)).alias("n_rows"),
+        F.first(F.col("id").eqNullSafe(F.col("best.id")) & (F.col("text_hash") == F.col("best.text_hash"))).alias("chosen"))
+
+
+def _joined(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Whole rows of `docs` as `row`, with their doc_id as `own` and what is known of them."""
     rows = docs.select(packed(docs).alias("row"), F.col("doc_id").cast("long").alias("own"), F.xxhash64("text").alias("h"))
-    joined = rows.join(known, F.col("own").eqNullSafe(F.col("id")) & (F.col("h") == F.col("text_hash")), "left")
-    return unpacked(joined, "row", docs.columns, n_shingles=F.coalesce("n", F.lit(0)).cast("long"),
+    return rows.join(known, F.col("own").eqNullSafe(F.col("id")) & (F.col("h") == F.col("text_hash")), "left")
+
+
+def similar_components(docs: DataFrame, n_joined: int | None = JOINED_WORDS) -> DataFrame:
+    """`docs` with `n_shingles` and `component_id`, the smallest doc_id that a chain of links reaches.
+
+    Two documents are linked when their sets of five-word shingles have a Jaccard similarity of 0.75 or more;
+    a shorter text is one shingle. Null and blank texts have none and are linked with nothing. Documents without
+    a doc_id take part, and form components with a null id if no other has one. Repeated rows stay. An empty
+    table gives no rows; input columns named like an added one are replaced.
+
+    `n_joined` words of a set's sketch are compared; None compares all, which cannot miss a link but makes candidates of
+    most sets of one size. Equal sets are one node. Texts are verified in blocks of bounded size, so neither a large
+    group of copies nor a long text has to fit one task as a whole group.
+    """
+    return unpacked(_joined(docs, _compared(docs, n_joined)), "row", docs.columns, n_shingles=F.coalesce("n", F.lit(0)).cast("long"),
                     component_id=F.when(F.col("n").isNull(), F.col("own")).otherwise(F.col("component")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id; unlinked documents all stay."""
-    marked = similar_components(docs.select(packed(docs).alias("doc"), "doc_id", "text"))
-    kept = marked.where((F.col("n_shingles") == 0) | F.col("component_id").eqNullSafe(F.col("doc_id")))
-    return unpacked(kept, "doc", docs.columns)
+    """One document of each component: the one with the smallest doc_id, or any if none has one. Of repeated rows one
+    stays too. Null and blank texts are linked with nothing and all stay; an empty table gives no rows."""
+    rows = _joined(docs, _compared(docs, JOINED_WORDS))
+    single = rows.where("n is null or (chosen and n_rows = 1)")
+    # Only rows that are repeated have to meet; Spark keeps one of them in each task before that.
+    order = Window.partitionBy("id", "text_hash").orderBy(F.lit(1))
+    repeated = rows.where("chosen and n_rows > 1").withColumn("number", F.row_number().over(order)).where("number = 1").drop("number")
+    return unpacked(single.unionByName(repeated), "row", docs.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import collections
 import itertools
+import random
 import re
 
 import pytest
-from corpus_rows import ascii_lowered, documents, frame, odd_frame
+from corpus_rows import ascii_lowered, documents, frame, odd_frame, sentence
 from pyspark.sql import functions as F
 
 from tenderscope.llm import decontamination, jaccard_join, line_dedup, mixing, quality_rules, rows, sharding
@@ -213,6 +214,39 @@ def test_near_copies_among_common_passages(spark, monkeypatch):
     assert by_id(jaccard_join.similar_components(frame(spark, table)), "n_shingles", "component_id") == components(table)
 
 
+def test_all_sketch_words_joined(spark):
+    table = [r for r in documents() if r[0] < 110]
+    assert by_id(jaccard_join.similar_components(frame(spark, table), None), "n_shingles", "component_id") == components(table)
+
+
+def test_one_of_repeated_rows_stays(spark):
+    r = random.Random(8)
+    texts = [sentence(r, 40) for _ in range(4)]
+    table = [(1, texts[0]), (1, texts[0]), (1, texts[0] + " more"), (2, texts[0]), (3, texts[1]), (3, texts[1]), (3, texts[2]),
+             (None, texts[3]), (None, texts[3]), (None, texts[2]), (4, None), (4, None), (None, " ")]
+    kept = jaccard_join.drop_near_copies(frame(spark, [(i, t, "en", "s", 0) for i, t in table])).collect()
+    assert sorted(str((r.doc_id, r.text)) for r in kept if r.doc_id != 1) == sorted(map(str, [
+        (3, texts[1]), (3, texts[2]), (None, texts[3]), (4, None), (4, None), (None, " ")]))
+    assert len([r for r in kept if r.doc_id == 1]) == 1
+
+
+def test_near_copies_are_compared_in_proportion(spark, monkeypatch):
+    """A group twice as large sends twice as many texts to be compared, and still ends as one."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
+    r, sent = random.Random(9), []
+    base = sentence(r, 80).split(" ")
+    links = jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda texts, placed: (sent.append(placed.count()), links(texts, placed))[1])
+    totals = []
+    for n in (500, 1000, 2000):
+        table = [(i, " ".join([*base[:i % 80], f"edit{i}", *base[i % 80:]]), "en", "s", 0) for i in range(n)]
+        found = jaccard_join.similar_components(frame(spark, table))
+        assert {row.component_id for row in found.collect()} == {0}
+        totals.append(sum(sent))
+        sent.clear()
+    assert totals[2] < 2.3 * totals[1] < 2.3 * 2.3 * totals[0]
+
+
 OPERATORS = {
     "shards": lambda d, b, l: sharding.shard_documents(d),
     "mix": lambda d, b, l: mixing.mix_sources(d, rows.count_words(F.col("text"))),

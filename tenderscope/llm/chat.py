@@ -1,9 +1,9 @@
 """Formatting conversations as training windows that fit a token budget.
 
-Running sums of the turns' tokens place every turn: the fresh turns of a window are those that start within one
-stretch of the conversation, so windows of one conversation are found, filled and written apart from each other.
-A window repeats the opening system turn and as much recent history as fits; only assistant texts that are
-fresh in it are under the loss mask, so each is learnt once.
+Running sums of the turns' tokens place every turn. A window repeats the opening system turn and some recent history, and
+ends where the next turn no longer fits; only assistant texts that are fresh in it are under the loss mask, so each is
+learnt once. Windows are laid out from the numbers alone, in stretches of a conversation that are apart from each other;
+texts move once the windows are known.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderscope.llm.token_counts import count_tokens
+from tenderscope.llm.token_counts import count_tokens, counter
 
 TOKEN_BUDGET = 2048
 HISTORY_TOKENS = 512
 TURNS_PER_PIECE = 256
+#: A stretch has so many budgets' worth of turns; no window's fresh turns go beyond it.
+STRETCH_BUDGETS = 64
 
 #: A turn is written as TURN role TEXT text END.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -53,6 +55,50 @@ def _placed(turns: DataFrame) -> DataFrame:
         "start", F.col("offset") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
 
 
+def lay_out(tokens: list[int], n_before: int, budget: int, history: int) -> list[tuple[int, int, int]]:
+    """Windows over turns of these tokens, each as its first turn, first fresh turn, and the turn after its last. The first
+    `n_before` turns are history only. A window of one fresh turn may exceed the budget, others never do."""
+    found, fresh = [], n_before
+    while fresh < len(tokens):
+        first, end, used = fresh, fresh + 1, tokens[fresh]
+        room = min(history, budget - used) + used
+        while first > 0 and used + tokens[first - 1] <= room:
+            first -= 1
+            used += tokens[first]
+        while end < len(tokens) and used + tokens[end] <= budget:
+            used += tokens[end]
+            end += 1
+        found.append((first, fresh, end))
+        fresh = end
+    return found
+
+
+def _assigned(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """The turns of each window: `conv_id`, `window`, `start` of the turn, and whether it is `fresh` there. A window is
+    named by the start of its first fresh turn."""
+    @F.arrow_udf("array<struct<window: bigint, start: bigint, fresh: boolean>>")
+    def windows(turns: pa.Array, system: pa.Array) -> pa.Array:
+        rows = []
+        for own, taken in zip(turns.to_pylist(), system.to_pylist()):
+            own = [t for t in own if not (t["start"] == 0 and taken and not t["fresh"])]  # the system turn is no history
+            opens = bool(own) and own[0]["start"] == 0 and taken > 0
+            # The system turn is in every window, so its tokens are taken off the budget, not counted as a turn's.
+            tokens = [0 if opens and i == 0 else t["n_tokens"] for i, t in enumerate(own)]
+            spans = lay_out(tokens, sum(not t["fresh"] for t in own), budget - taken, history)
+            rows.append([{"window": own[fresh]["start"], "start": own[i]["start"], "fresh": i >= fresh}
+                         for first, fresh, end in spans for i in range(max(first, int(opens and fresh > 0)), end)])
+        return pa.array(rows, pa.list_(pa.struct([("window", pa.int64()), ("start", pa.int64()), ("fresh", pa.bool_())])))
+
+    length = STRETCH_BUDGETS * budget
+    own, last = F.floor(F.col("start") / length), F.floor((F.col("start") + history) / length)
+    stretches = placed.select("conv_id", "start", "n_tokens", "is_system", own.alias("own"), F.explode(F.sequence(own, last)).alias("stretch"))
+    turn = F.struct("start", "n_tokens", (F.col("own") == F.col("stretch")).alias("fresh"))
+    system = placed.where("is_system").select("conv_id", F.col("n_tokens").alias("system_tokens"))
+    laid = (stretches.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(turn)).alias("turns")).join(system, "conv_id", "left")
+            .select("conv_id", F.explode(windows("turns", F.coalesce("system_tokens", F.lit(0)))).alias("w")))
+    return laid.select("conv_id", "w.*")
+
+
 def chat_windows(turns: DataFrame, tokenizer_json: str, budget: int = TOKEN_BUDGET, history: int = HISTORY_TOKENS) -> DataFrame:
     """Training windows of conversations: `conv_id`, `window` (rising along the conversation), `text`, `n_repeated`
     (turns at its start that an earlier window had fresh), `n_fresh` and `loss`, the (start, length) in characters
@@ -60,35 +106,29 @@ def chat_windows(turns: DataFrame, tokenizer_json: str, budget: int = TOKEN_BUDG
 
     `turns` has conv_id, turn, role and text; other columns are ignored. Turns are ordered by number, then role,
     then text, nulls first; repeated rows are repeated turns. Null roles and texts count as empty, a null conv_id
-    forms no conversation. No turn is cut: a window exceeds the budget only if its last fresh turn, or the system
-    turn, takes more than half of it. An empty table gives no windows.
+    forms no conversation. No turn is cut: a window exceeds the budget only if a single turn does, together with the
+    system turn. An empty table gives no windows.
     """
     body = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("body"))
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
     rendered = body.withColumn("head", F.char_length(head)).withColumn("text", F.concat(head, "body", F.lit(END)))
-    placed = _placed(count_tokens(rendered, tokenizer_json)).select(
-        "conv_id", "role", "text", "head", F.char_length("body").alias("length"), "start", "n_tokens").checkpoint()
-
-    system = placed.where("start = 0 and role = 'system'").select(
-        "conv_id", F.col("text").alias("system"), F.col("n_tokens").alias("system_tokens"))
-    stride = F.greatest(F.lit(budget) - history - F.coalesce("system_tokens", F.lit(0)), F.lit(budget // 4)) / 2
-    fresh = placed.join(system.select("conv_id", "system_tokens"), "conv_id", "left").withColumn(
-        "window", F.floor(F.col("start") / F.floor(stride)))
-    free = F.lit(budget) - F.coalesce(F.max("system_tokens"), F.lit(0)) - F.sum("n_tokens")
-    spans = fresh.groupBy("conv_id", "window").agg(
-        F.min("start").alias("first"), F.greatest(F.lit(0), F.least(F.lit(history), free)).alias("room"))
-    reach = -(-history // (budget // 8))
-    offered = fresh.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(reach)))).withColumn("window", F.col("window") + F.col("later"))
-    is_fresh = F.col("later") == 0
-    is_system = (F.col("start") == 0) & (F.col("role") == "system")
-    taken = offered.join(spans, ["conv_id", "window"]).where(is_fresh | (~is_system & (F.col("start") >= F.col("first") - F.col("room"))))
-    part = F.struct("start", is_fresh.alias("fresh"), "role", "text", "head", "length")
+    # Where turns meet, the end of one marker and the start of the next are encoded together.
+    count = counter(tokenizer_json).count
+    seam = max(0, count(END[-2:] + TURN[:2]) - count(END[-2:]) - count(TURN[:2]))
+    counted = count_tokens(rendered, tokenizer_json).withColumn("n_tokens", F.col("n_tokens") + seam)
+    placed = _placed(counted).select(
+        "conv_id", "role", "text", "head", F.char_length("body").alias("length"), "start", "n_tokens",
+        F.expr("start = 0 and role = 'system'").alias("is_system")).checkpoint()
+
+    system = placed.where("is_system").select("conv_id", F.col("text").alias("system"))
+    taken = placed.join(_assigned(placed, budget, history), ["conv_id", "start"])
+    part = F.struct("start", "fresh", "role", "text", "head", "length")
     windows = taken.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     opening = F.struct(F.lit(0).cast("long").alias("start"), F.lit(False).alias("fresh"), F.lit("system").alias("role"),
                        F.col("system").alias("text"), F.lit(0).alias("head"), F.lit(0).alias("length"))
     lacks_system = F.col("system").isNotNull() & ~F.exists("parts", lambda p: p["fresh"] & (p["start"] == 0))
-    windows = windows.join(system.select("conv_id", "system"), "conv_id", "left").select(
+    windows = windows.join(system, "conv_id", "left").select(
         "conv_id", "window", F.when(lacks_system, F.concat(F.array(opening), "parts")).otherwise(F.col("parts")).alias("parts"))
 
     def add(done: Column, p: Column) -> Column:

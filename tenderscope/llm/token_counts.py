@@ -2,7 +2,8 @@
 
 The last token of a prefix's encoding is the only vocabulary entry that ends there and may follow the encoding
 of the prefix before it. So one pass over a word finds the count at every prefix, and a text's prefixes follow
-from those of its words: budgets and cuts are answered from the stored counts, without encoding again.
+from those of its words. `store_prefix_counts` keeps them beside each text; budgets and cuts are answered from there,
+without encoding again.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -23,6 +25,8 @@ from tenderscope.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 MAX_CACHED = 600_000
+#: Longer words are counted each time.
+MAX_CACHED_CHARS = 64
 
 #: How byte-level BPE cuts a text into words.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -33,7 +37,7 @@ SPACES = regex.compile(r"\p{White_Space}*").match
 
 
 class PrefixCounter(dict):
-    """Token counts of words, found once each; holds `MAX_CACHED` words at most."""
+    """Token counts of words, found once each; holds `MAX_CACHED` short words at most."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -95,9 +99,11 @@ class PrefixCounter(dict):
         return self._states("".join(map(self.letter.__getitem__, word.encode())))[0]
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MAX_CACHED:
-            self.clear()
-        count = self[word] = self.at_prefixes(word)[-1]
+        count = self.at_prefixes(word)[-1]
+        if len(word) <= MAX_CACHED_CHARS:
+            if len(self) >= MAX_CACHED:
+                self.clear()
+            self[word] = count
         return count
 
     def count(self, text: str) -> int:
@@ -170,17 +176,39 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return unpacked(counted, "row", docs.columns, n_tokens=F.col("n"))
 
 
-def truncate_to_tokens(docs: DataFrame, limit: int, tokenizer_json: str) -> DataFrame:
-    """`docs` with each text cut to its longest prefix of at most `limit` tokens; null stays null."""
-    @F.arrow_udf("string")
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def store_prefix_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """`docs` with `token_steps`: by how much each character of the text changes its number of tokens.
+
+    The first i steps add up to the tokens of the first i characters. Most steps are 0 or 1, so a Parquet file stores
+    several in a byte. Null and empty texts have no steps; an input column of that name is replaced. An empty table gives
+    no rows.
+    """
+    @F.arrow_udf("array<smallint>")
+    def steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = counter(tokenizer_json)
         for texts in batches:
-            whole = [t.as_py() for t in texts]
-            yield pa.array([t and t[:max(i for i, n in enumerate(tokens.text_prefixes(t)) if n <= limit)] for t in whole], pa.string())
+            yield pa.array([np.diff(tokens.text_prefixes(t.as_py() or "")).astype(np.int16) for t in texts], pa.list_(pa.int16()))
+
+    counted = docs.select(packed(docs).alias("row"), steps(F.col("text")).alias("steps"))
+    return unpacked(counted, "row", docs.columns, token_steps=F.col("steps"))
+
+
+def tokens_of_prefix(steps: Column, n_chars: Column) -> Column:
+    """Tokens of a text's first `n_chars` characters, from its stored steps; of the whole text if it has fewer."""
+    return F.aggregate(F.slice(steps, F.lit(1), n_chars), F.lit(0).cast("long"), lambda total, step: total + step)
+
+
+def truncate_to_tokens(stored: DataFrame, limit: int) -> DataFrame:
+    """`stored` (text and token_steps) with each text cut to its longest prefix of at most `limit` tokens, and its steps
+    with it; null stays null."""
+    @F.arrow_udf("int")
+    def longest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for steps in batches:
+            counts = (np.cumsum(np.append(0, s.values.to_numpy(zero_copy_only=False).astype(np.int64))) for s in steps)
+            yield pa.array([int(np.flatnonzero(c <= limit)[-1]) for c in counts], pa.int32())
 
-    shortened = docs.select(packed(docs).alias("row"), cut(F.col("text")).alias("text"))
-    return unpacked(shortened, "row", docs.columns, text=F.col("text"))
+    cut = stored.select(packed(stored).alias("row"), "text", "token_steps", longest(F.col("token_steps")).alias("n"))
+    return unpacked(cut, "row", stored.columns, text=F.substring("text", F.lit(1), F.col("n")), token_steps=F.slice("token_steps", F.lit(1), F.col("n")))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

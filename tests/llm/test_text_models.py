@@ -41,11 +41,29 @@ def test_count_and_truncate_tables(spark, tokenizer):
     counted = token_counts.count_tokens(docs, tokenizer).collect()
     assert len(counted) == docs.count() and all(r.n_tokens == count(r.text) and r["doc"] == "kept" for r in counted)
     texts = {r.doc_id: r.text for r in docs.where("doc_id < 20").collect()}
-    for r in token_counts.truncate_to_tokens(docs.where("doc_id < 20"), 15, tokenizer).collect():
+    stored = token_counts.store_prefix_counts(docs, tokenizer)
+    for r in token_counts.truncate_to_tokens(stored.where("doc_id < 20"), 15).collect():
         whole = texts[r.doc_id]
+        assert sum(r.token_steps) == count(r.text)
         assert whole.startswith(r.text) and count(r.text) <= 15
         assert all(count(whole[:i]) > 15 for i in range(len(r.text) + 1, min(len(whole), len(r.text) + 30) + 1))
     assert token_counts.count_tokens(docs.limit(0), tokenizer).collect() == []
+    assert token_counts.store_prefix_counts(docs.limit(0), tokenizer).collect() == []
+    at = F.col("doc_id") % 50
+    for r in stored.where("doc_id >= 100").select("text", at.alias("at"), token_counts.tokens_of_prefix(F.col("token_steps"), at).alias("n")).collect():
+        assert r.n == count((r.text or "")[:r["at"]])
+    odd = token_counts.truncate_to_tokens(stored.where("text is null or text = ''"), 15).collect()
+    assert {(r.text, len(r.token_steps)) for r in odd} == {(None, 0), ("", 0)}
+
+
+def test_stored_counts_of_any_characters(spark, tokenizer):
+    """Letters of several bytes and units, and special strings, which lower the count as they end."""
+    library = Tokenizer.from_str(tokenizer)
+    text = "a😀漢é  <|endoftext|>\n\n" * 4
+    table = token_counts.store_prefix_counts(spark.createDataFrame([(text,)], "text string"), tokenizer)
+    for limit in (0, 1, 5, 9, 1000):
+        cut = token_counts.truncate_to_tokens(table, limit).first().text
+        assert cut == text[:max(i for i in range(len(text) + 1) if len(library.encode(text[:i], add_special_tokens=False).ids) <= limit)]
 
 
 # Made-up turns; some hold what looks like control strings of chat templates.
@@ -80,7 +98,7 @@ def test_chat_windows_read_back(spark, tokenizer):
         repeated += w.n_repeated
         if expected[w.conv_id][0][0] == "system":
             assert chat.read_window(w.text, 0)[0] == expected[w.conv_id][0]
-        assert count(w.text) <= 600 or count(w.text.split(chat.TURN)[-1]) > 150
+        assert count(w.text) <= 600
     assert found == expected and repeated > 0
     assert learnt == {c: [text for role, text in t if role == "assistant"] for c, t in expected.items()}
     assert chat.chat_windows(table.limit(0), tokenizer).collect() == []
@@ -88,6 +106,28 @@ def test_chat_windows_read_back(spark, tokenizer):
     assert digests == {c: len(t) for c, t in expected.items()}
 
 
+def test_windows_are_filled(spark, tokenizer, monkeypatch):
+    """Short turns fill nine tenths of every window but the last of a stretch; two long turns that fit alone stay alone."""
+    monkeypatch.setattr(chat, "STRETCH_BUDGETS", 6)
+    r, count = random.Random(3), token_counts.PrefixCounter(tokenizer).count
+    short = [(1, i, "system" if i == 0 else ("user", "assistant")[i % 2], sentence(r, 8), ) for i in range(400)]
+    long = [(2, 0, "user", " a" * 700), (2, 1, "assistant", " a" * 1400), (3, 0, "system", " a" * 300), (3, 1, "user", " a" * 900), (3, 2, "user", "b")]
+    table = spark.createDataFrame(short + long, "conv_id long, turn long, role string, text string")
+    found = collections.defaultdict(list)
+    for w in chat.chat_windows(table, tokenizer, budget=1500, history=300).orderBy("conv_id", "window").collect():
+        found[w.conv_id].append((count(w.text), w.n_repeated, w.n_fresh))
+    sizes = [n for n, *_ in found[1]]
+    assert max(sizes) <= 1500 and sum(n < 1350 for n in sizes) <= 1 + sum(sizes) // (6 * 1500)
+    assert all(repeated > 2 for _, repeated, _ in found[1][1:]) and sum(fresh for *_, fresh in found[1]) == 400
+    assert [w[1:] for w in found[2]] == [(0, 1), (0, 1)] and [w[1:] for w in found[3]] == [(0, 3)]
+
+
+def test_layout_of_turns():
+    assert chat.lay_out([4, 4, 4, 4, 4], 0, 10, 5) == [(0, 0, 2), (1, 2, 3), (2, 3, 4), (3, 4, 5)]
+    assert chat.lay_out([4, 30, 1, 1], 1, 10, 5) == [(1, 1, 2), (2, 2, 4)]
+    assert chat.lay_out([], 0, 10, 5) == [] == chat.lay_out([3], 1, 10, 5)
+
+
 def test_network_sees_every_chunk(monkeypatch):
     r = np.random.default_rng(0)
     lengths = np.append(r.integers(0, 900, 40), [0, 1, 32, 5000])

@@ -48,6 +48,8 @@ WORDS_PER_BUCKET = 1 << 20
 BLOCK_SETS = 2048
 BLOCK_BYTES = 16_000_000
 BATCH_SHINGLES = 2_000_000
+#: Texts are looked up through a filter of 2**25 bits at most, which is sent around.
+FILTER_BITS = 25
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -218,10 +220,10 @@ def linked_groups(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.
 
 
 def _verified(block: pa.Table) -> pa.Table:
-    """True links among the candidate sets of a block, as a link from each set to the first of its group."""
-    texts = block["text"].combine_chunks()
+    """True links among the sets of a block: from each set to the block's centre, or else to the first of its group."""
+    texts, centre = block["text"].combine_chunks(), block["centre"][0].as_py()
     sets = {set_hash(s): s for s in shingle_sets(texts) if len(s)}
-    nodes = np.array(sorted(sets), np.int64)
+    nodes = np.array(sorted(sets, key=lambda n: (n != centre, n)), np.int64)
     group = linked_groups([sets[n] for n in nodes.tolist()])
     return pa.table({"a": pa.array(nodes), "b": pa.array(nodes[group])})
 
@@ -243,30 +245,45 @@ def _stars(sets: DataFrame, edges: DataFrame) -> DataFrame:
         inside.select(F.col("node").alias("centre"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("part"), "id", "text_hash"))
 
 
+def _joined_so_far(links: DataFrame) -> DataFrame:
+    """`node` and `group` after following each set's link to a centre, that one's to its own, and so on, eight links far."""
+    step = links.where("a <> b").groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
+    for _ in range(3):
+        further = step.select(F.col("node").alias("group"), F.col("group").alias("next"))
+        step = step.join(further, "group", "left").select("node", F.coalesce("next", "group").alias("group")).checkpoint()
+    return step
+
+
 def _still_apart(sets: DataFrame, edges: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of blocks in which all sets meet that candidate links connect, but that are not `joined` yet.
+    """Pairs of blocks in which all sets of a root meet that candidate links connect beyond their group in `joined`.
 
-    Joined groups of more than a block have blocks of their own, which are never paired with each other; smaller ones
-    share blocks.
+    Groups of more than a block have blocks of their own, which are never paired with each other; smaller ones share
+    blocks.
     """
-    sets = sets.join(joined.withColumnRenamed("root", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sets = sets.join(joined, "node", "left").withColumn("group", F.coalesce("group", "node")).checkpoint()
     ends = sets.select("node", "group")
-    across = edges.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").where("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    near = sets.drop("root").join(connected_components(across).withColumnRenamed("node", "group"), "group")
-    owned = _in_blocks(near, "root", "group").withColumn("owner", F.when(F.col("n_blocks") > 1, F.col("group").cast("string")).otherwise(""))
-    placed = _in_blocks(owned.drop("n_blocks", "part"), "root", "owner").withColumn("block", F.struct("owner", "part"))
+    across = edges.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").where("x <> y")
+    open_groups = across.select(F.explode(F.array("x", "y")).alias("group")).distinct()
+    owned = _in_blocks(sets.join(open_groups, "group"), "root", "group").withColumn(
+        "owner", F.when(F.col("n_blocks") > 1, F.col("group").cast("string")).otherwise(""))
+    placed = _in_blocks(owned.drop("n_blocks", "part"), "root", "owner").withColumn("block", F.struct("owner", "part")).checkpoint()
     blocks = placed.select("root", "block").distinct()
     pairs = blocks.withColumnRenamed("block", "p").join(blocks.withColumnRenamed("block", "q"), "root").where(
         "p <= q and (p.owner <> q.owner or p.owner = '')")
     meeting = pairs.select("root", "p", "q", F.explode(F.array_distinct(F.array("p", "q"))).alias("block"))
-    return placed.join(meeting, ["root", "block"]).select("root", "p", "q", "id", "text_hash")
+    return placed.join(meeting, ["root", "block"]).select(F.col("root").alias("centre"), F.struct("p", "q").alias("part"), "id", "text_hash")
 
 
-def _links(texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """True links among the texts of each block; `placed` has id, text_hash and the columns that name a block."""
-    keys = [c for c in placed.columns if c not in ("id", "text_hash")]
-    wanted = texts.alias("t").join(placed.alias("s"), (F.col("t.text_hash") == F.col("s.text_hash")) & F.col("t.id").eqNullSafe(F.col("s.id")))
-    return wanted.select(*keys, "text").groupBy(*keys).applyInArrow(_verified, "a long, b long").checkpoint()
+def _links(texts: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """True links among the texts of each block; `placed` has id and text_hash of some of `sets`, and the block's `centre`
+    and `part`. Few texts are moved that are not among `sets`."""
+    place = F.shiftrightunsigned("text_hash", 64 - FILTER_BITS)
+    bit = sets.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(63).cast("int").alias("bit"))
+    known = bit.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    some = texts.withColumn("at", F.shiftright(place, 6)).join(F.broadcast(known), "at").where(
+        F.getbit("bits", place.bitwiseAND(63)) == 1).select("id", "text_hash", "text")
+    wanted = some.alias("t").join(placed.alias("s"), (F.col("t.text_hash") == F.col("s.text_hash")) & F.col("t.id").eqNullSafe(F.col("s.id")))
+    return wanted.select("centre", "part", "text").groupBy("centre", "part").applyInArrow(_verified, "a long, b long").checkpoint()
 
 
 def _compared(docs: DataFrame, n_joined: int | None) -> DataFrame:
@@ -290,11 +307,13 @@ def _compared(docs: DataFrame, n_joined: int | None) -> DataFrame:
     first = summaries.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_hash", "bytes")).alias("of"))
     sets = _in_blocks(connected_components(edges.select("a", "b")).join(first, "node").select("node", "root", "of.*"), "root").checkpoint()
 
-    links = _links(texts, sets.where("n_blocks = 1").select("root", "id", "text_hash"))
+    small = sets.where("n_blocks = 1").select(F.col("root").alias("centre"), "part", "id", "text_hash")
     large = sets.where("n_blocks > 1").drop("n_blocks", "part")
-    if not large.isEmpty():
-        joined = _links(texts, _stars(large, edges))
-        links = links.unionByName(joined).unionByName(_links(texts, _still_apart(large, edges, connected_components(joined))))
+    if large.isEmpty():
+        links = _links(texts, sets, small)
+    else:
+        links = _links(texts, sets, small.unionByName(_stars(large, edges)))
+        links = links.unionByName(_links(texts, large, _still_apart(large, edges, _joined_so_far(links))))
     groups = connected_components(links)
 
     placed = summaries.where("node is not null").join(groups, "node", "left").select(

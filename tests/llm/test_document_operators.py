@@ -236,7 +236,7 @@ def test_near_copies_are_compared_in_proportion(spark, monkeypatch):
     r, sent = random.Random(9), []
     base = sentence(r, 80).split(" ")
     links = jaccard_join._links
-    monkeypatch.setattr(jaccard_join, "_links", lambda texts, placed: (sent.append(placed.count()), links(texts, placed))[1])
+    monkeypatch.setattr(jaccard_join, "_links", lambda texts, sets, placed: (sent.append(placed.count()), links(texts, sets, placed))[1])
     totals = []
     for n in (500, 1000, 2000):
         table = [(i, " ".join([*base[:i % 80], f"edit{i}", *base[i % 80:]]), "en", "s", 0) for i in range(n)]

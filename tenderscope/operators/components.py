@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = oriented(_to_minimum(both, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        large = _to_minimum(both, "a").where("b > a and b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = _to_minimum(large, "a")
         edges = oriented(small.select("a", F.col("low").alias("b")).unionByName(
             small.select(F.col("b").alias("a"), F.col("low").alias("b")))).checkpoint()

@@ -61,9 +61,6 @@ DISTRICT_PREFIXES = (
 REGISTER_SEQ_BASE = 10**12
 FEED_SEQ_BASE = 10**6
 
-# Largest configuration table (rules, batches, watchlist) that may be collected or broadcast.
-MAX_CONFIG_ROWS = 10_000
-
 CONTRACT_COLUMNS = (
     "source", "contract_id", "ingest_seq", "buyer", "supplier_id", "supplier_name",
     "contract_type", "description", "tender_gross", "gross", "net", "award_date",

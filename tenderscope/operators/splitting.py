@@ -125,19 +125,6 @@ def rank_alerts(alerts: DataFrame, contracts: DataFrame, k: int = 30,
                          F.transform("_ids", lambda s: s["contract_id"]).alias("contract_ids"))
 
 
-def alerts_with_evidence(alerts: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Every alert with its members, largest excess first. A plain sort (range-partitioned, so it
-    spreads over tasks); unlike the top-k ranking it carries no rank column, which would need one task."""
-    joined = alerts.join(evidence.select(*ALERT_KEY, "window_start", "window_end", "contract_ids"),
-                         [*ALERT_KEY, "window_start"], "left")
-    euros = lambda c: F.bround(c, 0).cast(C.WHOLE_EUROS)
-    return joined.select("source", "supplier_id", "supplier_name", "contract_type", "buyer", "window_start",
-                         "window_end", "n_contracts", euros("window_net").alias("window_net"),
-                         euros("threshold").alias("threshold"), euros("excess").alias("excess"),
-                         "contract_ids").orderBy(F.desc("excess"), "source", "supplier_id", "contract_type",
-                                                 "window_start")
-
-
 def threshold_breaches(contracts: DataFrame) -> DataFrame:
     """Single contracts whose net alone is over the limit: works ('Obras' exactly) and the rest."""
     works = F.coalesce(F.col("contract_type") == F.lit(C.WORKS_TYPE), F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope import config as C
-from tenderscope.operators import concentration, splitting, suppliers
+from tenderscope.operators import concentration, reviews, splitting, suppliers
 from tenderscope.sources.tables import literal_rows
 
 MANIFEST_SCHEMA = "name string, path string, format string, n_rows bigint"
@@ -59,51 +59,52 @@ def headline_stats(contracts: DataFrame, buyer_hhi: DataFrame, alerts: DataFrame
 
 
 def base_tables(contracts: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
-    """The tables that others are made from; a run writes them first."""
+    """The tables that need only the staged contracts; a run writes them first, and others are made from them."""
     return {
+        "split_alerts": splitting.split_alerts(contracts, with_end=True),
         "hhi_by_buyer": concentration.hhi_by_buyer(contracts),
         "hhi_by_sector": concentration.hhi_by_sector(contracts),
-        "alert_windows": splitting.split_alerts(contracts, with_end=True),
         "supplier_year_stats": suppliers.supplier_year_stats(contracts),
         "watchlist_contracts": suppliers.watchlist_contracts(contracts, watchlist),
+        "source_totals": concentration.source_totals(contracts),
+        "counts_by_year": concentration.counts_by_year(contracts),
+        "classification_coverage": concentration.classification_coverage(contracts),
+        "hhi_by_buyer_year": concentration.hhi_by_buyer_year(contracts),
+        "threshold_breaches": splitting.threshold_breaches(contracts),
+        "first_last_growth": suppliers.first_last_growth(contracts),
+        "supplier_profile": suppliers.supplier_profile(contracts),
+        "supplier_buyer_rollup": suppliers.supplier_buyer_rollup(contracts),
+        "supplier_name_variants": suppliers.supplier_name_variants(contracts),
+        "cross_source_suppliers": suppliers.cross_source_suppliers(contracts),
+        "watchlist_dossier": reviews.watchlist_dossier(contracts, watchlist),
     }
 
 
 def derived_tables(contracts: DataFrame, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every other indicator table, from the staged contracts and the saved base tables."""
     buyer_hhi, sector_hhi, watched = base["hhi_by_buyer"], base["hhi_by_sector"], base["watchlist_contracts"]
-    alerts = base["alert_windows"].drop("window_end")
-    comparison = concentration.compare_sectors(sector_hhi, contracts)
+    alerts = base["split_alerts"].drop("window_end")
+    comparison, members = concentration.compare_sectors(sector_hhi, contracts), splitting.alert_members(contracts, alerts)
     return {
-        "source_totals": concentration.source_totals(contracts),
-        "counts_by_year": concentration.counts_by_year(contracts),
-        "classification_coverage": concentration.classification_coverage(contracts),
-        "hhi_by_buyer_year": concentration.hhi_by_buyer_year(contracts),
+        "buyer_scorecard": reviews.buyer_scorecard(contracts, buyer_hhi, members),
+        "alert_members": members,
+        "alert_episodes": splitting.alert_episodes(contracts, base["split_alerts"]),
+        "rank_alerts": splitting.rank_alerts(alerts, contracts),
+        "headline_stats": headline_stats(contracts, buyer_hhi, alerts),
+        "top_suppliers_by_buyer": concentration.top_suppliers_by_buyer(contracts, buyer_hhi),
         "hhi_bands": concentration.hhi_bands(buyer_hhi),
         "concentration_summary": concentration.concentration_summary(buyer_hhi),
         "label_sectors": concentration.label_sectors(sector_hhi, contracts),
         "compare_sectors": comparison,
         "rank_buyers": concentration.rank_buyers(buyer_hhi),
         "rank_sectors": concentration.rank_sectors(comparison),
-        "top_suppliers_by_buyer": concentration.top_suppliers_by_buyer(contracts, buyer_hhi),
-        "split_alerts": alerts,
-        "alert_members": splitting.alert_members(contracts, alerts),
         "alert_summary": splitting.alert_summary(alerts),
-        "alert_episodes": splitting.alert_episodes(contracts, base["alert_windows"]),
-        "rank_alerts": splitting.rank_alerts(alerts, contracts),
-        "threshold_breaches": splitting.threshold_breaches(contracts),
         "price_escalation": suppliers.price_escalation(base["supplier_year_stats"]),
-        "first_last_growth": suppliers.first_last_growth(contracts),
-        "supplier_profile": suppliers.supplier_profile(contracts),
-        "supplier_buyer_rollup": suppliers.supplier_buyer_rollup(contracts),
-        "supplier_name_variants": suppliers.supplier_name_variants(contracts),
-        "cross_source_suppliers": suppliers.cross_source_suppliers(contracts),
         "supplier_timeline": suppliers.supplier_timeline(watched),
         "threshold_timeline": suppliers.threshold_timeline(watched),
         "type_timeline": suppliers.type_timeline(watched),
         "watched_profile": suppliers.supplier_profile(watched),
         "watched_rollup": suppliers.supplier_buyer_rollup(watched),
-        "headline_stats": headline_stats(contracts, buyer_hhi, alerts),
     }
 
 
@@ -112,7 +113,8 @@ REPORT_SECTIONS = {
     "headline": "headline_stats", "buyer_ranking": "rank_buyers", "buyers": "hhi_by_buyer", "sector_ranking": "rank_sectors",
     "alert_ranking": "rank_alerts", "alerts": "split_alerts", "alert_members": "alert_members", "price_escalation": "price_escalation",
     "supplier_totals": "watched_profile", "supplier_buyer_rollup": "watched_rollup", "supplier_timeline": "supplier_timeline",
-    "threshold_timeline": "threshold_timeline", "type_timeline": "type_timeline",
+    "threshold_timeline": "threshold_timeline", "type_timeline": "type_timeline", "buyer_scorecard": "buyer_scorecard",
+    "watchlist_dossier": "watchlist_dossier",
 }
 
 
@@ -121,11 +123,11 @@ def _fresh(base: str) -> str:
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], run: str, fmt: str,
-                 options: dict[str, str] | None = None, parallelism: int = 4) -> DataFrame:
+                 options: dict[str, str] | None = None, parallelism: int = 8) -> DataFrame:
     """Write every table to its own folder under `run`, counting rows while writing; returns the manifest.
 
     The writes are independent Spark jobs submitted from a few threads, so the scheduler can overlap
-    them instead of running nineteen small jobs one after another.
+    them instead of running many small jobs one after another.
     """
     from concurrent.futures import ThreadPoolExecutor
     from pyspark.sql import Observation
@@ -150,9 +152,11 @@ def saved_tables(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFram
 
 def run_analysis(spark: SparkSession, contracts: DataFrame, watchlist: DataFrame, base: str) -> DataFrame:
     """Write every indicator table as Parquet under a fresh folder and return the manifest with row counts."""
-    run = _fresh(base)
-    first = write_tables(spark, base_tables(contracts, watchlist), run, "parquet")
-    return first.unionByName(write_tables(spark, derived_tables(contracts, saved_tables(spark, first)), run, "parquet"))
+    run, tables = _fresh(base), base_tables(contracts, watchlist)
+    first = write_tables(spark, tables, run, "parquet")
+    # Their schemas are known, so no job has to look into the files.
+    saved = {r.name: spark.read.schema(tables[r.name].schema).parquet(r.path) for r in first.collect()}
+    return first.unionByName(write_tables(spark, derived_tables(contracts, saved), run, "parquet"))
 
 
 def json_ready(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from support import data_dir, diff
 from test_indicators import contracts
 from tenderscope import jobs
 from tenderscope.operators import cleaning, concentration, splitting
-from tenderscope.operators.ranking import sequence_within
+from tenderscope.operators.ranking import rank_all, sequence_within
 
 amounts = st.decimals(min_value=D("1.00"), max_value=D("30000.00"), places=2)
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), amounts, st.integers(0, 60)),
@@ -69,3 +69,15 @@ def test_sequence_within_splits_a_hot_day_and_equals_row_number(spark):
     expected = rows.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("d", "t")).cast("int"))
     assert sorted(got.select("g", "d", "t", "seq").collect()) == sorted(expected.collect())
     assert sorted(sequence_within(rows, ["g"], "d", "t").collect()) == sorted(expected.collect())
+
+
+def test_rank_all_equals_row_number(spark):
+    """Half of the rows tie on the value, and one group holds nearly all of them."""
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 100 == 0, None).otherwise("big").alias("g"), F.when(F.col("id") % 3 > 0, F.col("id") % 2).alias("v"),
+        F.hash("id").cast("string").alias("name"), "id").repartition(6)
+    order = [F.desc_nulls_last("v"), F.col("name"), F.col("id")]
+    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("g is not null")
+    ranked = rank_all(rows.where("g is not null"), ["g"], order)
+    assert sorted(ranked.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert rank_all(rows.limit(0), ["g"], order).collect() == []

@@ -61,7 +61,8 @@ def headline_stats(contracts: DataFrame, buyer_hhi: DataFrame, alerts: DataFrame
 def base_tables(contracts: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
     """The tables that need only the staged contracts; a run writes them first, and others are made from them."""
     return {
-        "split_alerts": splitting.split_alerts(contracts, with_end=True),
+        "split_alerts": splitting.split_alerts(contracts),
+        "alert_episodes": splitting.alert_episodes(contracts, splitting.split_alerts(contracts, with_end=True)),
         "hhi_by_buyer": concentration.hhi_by_buyer(contracts),
         "hhi_by_sector": concentration.hhi_by_sector(contracts),
         "supplier_year_stats": suppliers.supplier_year_stats(contracts),
@@ -83,12 +84,11 @@ def base_tables(contracts: DataFrame, watchlist: DataFrame) -> dict[str, DataFra
 def derived_tables(contracts: DataFrame, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every other indicator table, from the staged contracts and the saved base tables."""
     buyer_hhi, sector_hhi, watched = base["hhi_by_buyer"], base["hhi_by_sector"], base["watchlist_contracts"]
-    alerts = base["split_alerts"].drop("window_end")
+    alerts = base["split_alerts"]
     comparison, members = concentration.compare_sectors(sector_hhi, contracts), splitting.alert_members(contracts, alerts)
     return {
         "buyer_scorecard": reviews.buyer_scorecard(contracts, buyer_hhi, members),
         "alert_members": members,
-        "alert_episodes": splitting.alert_episodes(contracts, base["split_alerts"]),
         "rank_alerts": splitting.rank_alerts(alerts, contracts),
         "headline_stats": headline_stats(contracts, buyer_hhi, alerts),
         "top_suppliers_by_buyer": concentration.top_suppliers_by_buyer(contracts, buyer_hhi),

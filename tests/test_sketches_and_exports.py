@@ -1,6 +1,7 @@
 """Sketch error bounds against exact counts, and export round trips."""
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,28 @@ def test_csv_keeps_empty_text_apart_from_null(spark):
     path = export_csv(spark, {"cells": spark.createDataFrame([(i, *c) for i, c in enumerate(cells)], "i int, t string")},
                       jobs.work_dir(spark, "csv_test")).first()["path"]
     assert [(r.t,) for r in read_csv(spark, path, "i int, t string").orderBy("i").collect()] == cells
+
+
+def test_few_tables_are_written_at_once(spark):
+    from tenderscope.plans.analysis import write_tables
+
+    @F.udf("array<double>")
+    def span():
+        begin = time.time()
+        time.sleep(0.5)
+        return [begin, time.time()]
+
+    tables = {f"t{i}": spark.range(0, 1, 1, 1).select(span().alias("span")) for i in range(8)}
+    manifest = write_tables(spark, tables, f"{jobs.work_dir(spark, 'parallel_test')}/{time.time_ns()}", "parquet").collect()
+    assert [(r.name, r.n_rows) for r in manifest] == [(name, 1) for name in tables]
+    spans = [spark.read.parquet(r.path).first().span for r in manifest]
+    assert max(sum(b <= begin < e for b, e in spans) for begin, _ in spans) <= 2
+
+
+def test_literal_rows_are_one_task(spark):
+    from tenderscope.sources.tables import literal_rows
+    rows = [("a", 1, None), (None, None, "x"), ("a", 1, None)]
+    df = literal_rows(spark, rows, "name string, n bigint, note string")
+    assert df.rdd.getNumPartitions() == 1
+    assert df.dtypes == [("name", "string"), ("n", "bigint"), ("note", "string")]
+    assert [tuple(r) for r in df.collect()] == rows

@@ -56,6 +56,15 @@ def test_top_k_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_alert_days_are_not_broadcast(spark, scratch):
+    from tenderscope.operators import splitting
+    contracts = jobs.contracts(spark, data_dir("sf0.01"))
+    splitting.split_alerts(contracts).write.parquet(f"{scratch}/alerts")
+    members = splitting.alert_members(contracts, spark.read.parquet(f"{scratch}/alerts"))
+    assert members.count() > 0
+    assert "SortMergeJoin" in plan_of(members) and "Broadcast" not in plan_of(members)
+
+
 def test_input_fingerprint_follows_the_files(spark):
     import tempfile
     from tenderscope.sources.tables import input_fingerprint, read_table, table_path

@@ -87,6 +87,20 @@ def test_run_writes_every_table_like_the_single_jobs(spark):
         assert not diff(saved.collect(), expected.collect()), name
 
 
+def test_run_makes_alert_members_once(spark, monkeypatch):
+    from tenderscope.plans import analysis
+    d, write, read = data_dir("sf0.001"), analysis.write_tables, {}
+
+    def noted(spark, tables, *args):
+        read.update({name: df.inputFiles() for name, df in tables.items()})
+        return write(spark, tables, *args)
+
+    monkeypatch.setattr(analysis, "write_tables", noted)
+    manifest = {r.name: r for r in jobs.run_analysis(spark, d).collect()}
+    assert any("/alert_members/" in f for f in read["buyer_scorecard"])
+    assert not diff(spark.read.parquet(manifest["buyer_scorecard"].path).collect(), jobs.buyer_scorecard(spark, d).collect())
+
+
 def test_csv_keeps_empty_text_apart_from_null(spark):
     from tenderscope.plans.analysis import export_csv, read_csv
     # Made-up cells that CSV readers like to change.

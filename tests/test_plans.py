@@ -2,10 +2,12 @@
 and partition pruning on the staged table."""
 
 import json
+from decimal import Decimal as D
 
 import pytest
 
 from support import data_dir
+from test_indicators import contracts, d
 from tenderscope import jobs
 
 CHECKED = ["hhi_by_buyer", "hhi_by_sector", "compare_sectors", "rank_buyers", "top_suppliers_by_buyer",
@@ -17,6 +19,10 @@ CHECKED = ["hhi_by_buyer", "hhi_by_sector", "compare_sectors", "rank_buyers", "t
 SMALL_WINDOWS = {"compare_sectors", "rank_sectors", "concentration_summary"}
 
 
+# Two made-up contracts of one supplier that together exceed the legal limit.
+SPLIT = [dict(award_date=d(1), net=D("9000"), gross=D("10000")), dict(award_date=d(9), net=D("9000"), gross=D("10000"))]
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -58,13 +64,22 @@ def test_top_k_limits_before_shuffle(spark):
 
 def test_alert_days_are_not_broadcast(spark, scratch):
     from tenderscope.operators import splitting
-    contracts = jobs.contracts(spark, data_dir("sf0.01"))
-    splitting.split_alerts(contracts).write.parquet(f"{scratch}/alerts")
-    members = splitting.alert_members(contracts, spark.read.parquet(f"{scratch}/alerts"))
-    assert members.count() > 0
+    rows = contracts(spark, SPLIT)
+    splitting.split_alerts(rows).write.parquet(f"{scratch}/alerts")
+    members = splitting.alert_members(rows, spark.read.parquet(f"{scratch}/alerts"))
+    assert members.count() == 2
     assert "SortMergeJoin" in plan_of(members) and "Broadcast" not in plan_of(members)
 
 
+def test_scorecard_does_not_broadcast_saved_members(spark, scratch):
+    from tenderscope.operators import reviews, splitting
+    rows = contracts(spark, SPLIT)
+    splitting.alert_members(rows, splitting.split_alerts(rows)).write.parquet(f"{scratch}/members")
+    card = reviews.buyer_scorecard(rows, members=spark.read.parquet(f"{scratch}/members"))
+    joins = [line for line in plan_of(card).splitlines() if "LeftOuter" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_input_fingerprint_follows_the_files(spark):
     import tempfile
     from tenderscope.sources.tables import input_fingerprint, read_table, table_path
